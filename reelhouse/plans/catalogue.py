@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import marts, staging
+from reelhouse.operators import facets, insights, marts, rankings, staging
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
 from reelhouse.session import work_dir
@@ -85,3 +85,113 @@ def build_mart_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_mart_characters(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_characters(staged_characters(spark, folder), staged_descriptions(spark, folder))
+
+
+# --- listings and rankings -------------------------------------------------------
+
+def catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.catalog_listing(title_base_of(spark, folder))
+
+
+def top_popular(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_popular(staged_descriptions(spark, folder))
+
+
+def character_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.character_roster(staged_characters(spark, folder))
+
+
+def top_titles_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_titles_by_tag(title_base_of(spark, folder), tag="Sports", media_type="TV", n=10)
+
+
+def top_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_episodes(staged_episodes(spark, folder), n=3)
+
+
+def top_studios(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_studios(staged_descriptions(spark, folder), top=50)
+
+
+def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    ids = rankings.default_lookup_ids(staged_descriptions(spark, folder))
+    return rankings.title_lookup(title_base_of(spark, folder), ids)
+
+
+# --- facets ------------------------------------------------------------------------
+
+def facet_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.facet_filter(title_base_of(spark, folder), facets.DEFAULT_SELECTION)
+
+
+def facet_options(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.facet_options(title_base_of(spark, folder), facets.DEFAULT_SELECTION)
+
+
+def facet_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.facet_value_counts(title_base_of(spark, folder))
+
+
+def faceted_browse(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.faceted_browse(title_base_of(spark, folder), facets.DEFAULT_SELECTION)
+
+
+# --- per-title insights --------------------------------------------------------------
+
+def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.episode_timeline(staged_episodes(spark, folder), staged_descriptions(spark, folder))
+
+
+def completion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.completion_rate(title_base_of(spark, folder))
+
+
+def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.title_scorecard(title_base_of(spark, folder))
+
+
+def engagement_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.engagement_breakdown(title_base_of(spark, folder))
+
+
+def filler_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.filler_breakdown(title_base_of(spark, folder))
+
+
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.score_histogram(staged_episodes(spark, folder), staged_descriptions(spark, folder))
+
+
+def display_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.display_fields(staged_descriptions(spark, folder))
+
+
+def metric_labels(spark: SparkSession, folder: str) -> DataFrame:
+    base = title_base_of(spark, folder)
+    return insights.metric_labels(insights.title_scorecard(base), base)
+
+
+def series_key(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.series_keys(staged_descriptions(spark, folder))
+
+
+def franchise_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.franchise_rollup(title_base_of(spark, folder))
+
+
+def yearly_genre_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.yearly_genre_summary(build_mart_anime(spark, folder), 1990, 2026)
+
+
+def orphan_children_report(spark: SparkSession, folder: str) -> DataFrame:
+    children = {name: read_table(spark, folder, name)
+                for name in ("title_statistics", "episodes", "title_characters", "title_vectors")}
+    return insights.orphan_children_report(read_table(spark, folder, "title_descriptions"), children)
+
+
+def episode_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.episode_key_conflicts(staged_episodes(spark, folder))
+
+
+def episode_score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.episode_score_quantiles_approx(staged_episodes(spark, folder))
