@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import facets, insights, marts, rankings, staging
+from reelhouse import schemas
+from reelhouse.operators import facets, insights, marts, quality, rankings, staging
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
 from reelhouse.session import work_dir
@@ -195,3 +196,44 @@ def episode_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def episode_score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return insights.episode_score_quantiles_approx(staged_episodes(spark, folder))
+
+
+# --- data quality -------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("title_descriptions", "title_statistics", "episodes", "title_characters")
+    return quality.check_not_null({n: read_table(spark, folder, n) for n in names})
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique([(t, read_table(spark, folder, t), keys) for t, keys in quality.UNIQUE_ENTRIES])
+
+
+def check_positive(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_positive([(t, read_table(spark, folder, t), cols) for t, cols in quality.POSITIVE_ENTRIES])
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    stats = read_table(spark, folder, "title_statistics")
+    return quality.check_non_negative([("title_statistics", stats, quality.NON_NEGATIVE_COLUMNS)])
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    desc = read_table(spark, folder, "title_descriptions")
+    return quality.check_accepted_values([
+        ("title_descriptions", desc, "status", schemas.ACCEPTED_STATUS),
+        ("title_descriptions", desc, "anime_type", schemas.ACCEPTED_TYPES)])
+
+
+def check_statistics_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_statistics_consistency(staged_statistics(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared checks of the episode aggregate and the three marts."""
+    desc = staged_descriptions(spark, folder)
+    eps = staged_episodes(spark, folder)
+    agg = marts.episode_agg(eps)
+    base = marts.title_base(desc, staged_statistics(spark, folder), agg)
+    return quality.quality_report(agg, marts.mart_anime(base), marts.mart_episodes(eps, desc),
+                                  marts.mart_characters(staged_characters(spark, folder), desc))

@@ -30,6 +30,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the committed versions under ``root``, oldest first."""
     fs, hroot = _fs(spark, root)
