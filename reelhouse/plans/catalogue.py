@@ -9,9 +9,10 @@ root and return the table as read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import facets, insights, marts, quality, rankings, staging
+from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, staging
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
 from reelhouse.session import work_dir
@@ -237,3 +238,63 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     base = marts.title_base(desc, staged_statistics(spark, folder), agg)
     return quality.quality_report(agg, marts.mart_anime(base), marts.mart_episodes(eps, desc),
                                   marts.mart_characters(staged_characters(spark, folder), desc))
+
+
+# --- recommendations and franchises -------------------------------------------------------
+
+def _catalogue_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.catalogue_vectors(read_table(spark, folder, "title_vectors"),
+                                       read_table(spark, folder, "title_descriptions"))
+
+
+def feature_text(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.feature_text(title_base_of(spark, folder))
+
+
+def embed_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of every title's feature text, stored as a new table version and read back.
+    Uses the built-in hashed encoder; pass a sentence encoder to
+    :func:`reelhouse.operators.recommend.embed_text` to use a pretrained model."""
+    vectors = recommend.embed_text(recommend.feature_text(title_base_of(spark, folder)))
+    path = versioned.publish(vectors, work_dir(spark, "title_vectors"))
+    return spark.read.parquet(path)
+
+
+def default_query_ids(spark: SparkSession, folder: str, n: int = 10, extra: tuple[int, ...] = (4817,)) -> list[int]:
+    """Sample query titles: ``extra`` plus the ``n`` smallest ids that have a vector."""
+    rows = read_table(spark, folder, "title_vectors").select("anime_id").orderBy("anime_id").limit(n).collect()
+    return sorted({*extra, *(r.anime_id for r in rows)})
+
+
+def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.cosine_scores(_catalogue_vectors(spark, folder), default_query_ids(spark, folder))
+
+
+def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.similar_titles(_catalogue_vectors(spark, folder))
+
+
+def similar_titles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.similar_titles_approx(_catalogue_vectors(spark, folder))
+
+
+def title_detail_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything a title page shows, one row per title."""
+    base = title_base_of(spark, folder)
+    card = insights.title_scorecard(base).select("anime_id", "card_score", "card_episodes", "completion_pct")
+    names = insights.display_fields(staged_descriptions(spark, folder)).select("anime_id", "display_name")
+    chars = staged_characters(spark, folder).groupBy("anime_id") \
+        .agg(F.count_distinct("character_id").alias("main_characters"))
+    similar = recommend.similar_titles(_catalogue_vectors(spark, folder)).groupBy("anime_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "similar_id"))),
+                    lambda x: x["similar_id"]).alias("similar_ids"))
+    out = base.select("anime_id", "best_episode_id").join(names, "anime_id", "left").join(card, "anime_id", "left") \
+        .join(chars, "anime_id", "left").join(similar, "anime_id", "left")
+    return out.select("anime_id", "display_name", "card_score", "card_episodes", "completion_pct", "best_episode_id",
+                      F.coalesce(F.col("main_characters"), F.lit(0)).cast("bigint").alias("main_characters"),
+                      F.coalesce(F.col("similar_ids"), F.array().cast("array<bigint>")).alias("similar_ids"))
+
+
+def franchise_components(spark: SparkSession, folder: str) -> DataFrame:
+    return franchise.franchise_components(read_table(spark, folder, "title_descriptions"),
+                                          read_table(spark, folder, "title_characters"))
