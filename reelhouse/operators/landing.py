@@ -56,10 +56,19 @@ def current_landed_docs(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return latest_per_path(live_landed_docs(landed, as_of, days))
 
 
-def doc_problem(entity: Column, doc: Column, anime_id: Column) -> Column:
-    """The first reason a landed document must not be loaded, or null when valid:
-    ``invalid_json``, ``bad_type`` or ``key_mismatch``."""
-    v = J.parse(doc)
+def with_problem(docs: DataFrame, name: str = "reason") -> DataFrame:
+    """``docs`` with the first reason each document must not be loaded (null when valid).
+
+    The document is parsed once into a VARIANT column that every check reads;
+    Spark does not inline that parse back into each check because it is expensive.
+    """
+    parsed = docs.withColumn("_v", J.parse(F.col("doc")))
+    return parsed.withColumn(name, doc_problem(F.col("entity"), F.col("_v"), F.col("anime_id"))).drop("_v")
+
+
+def doc_problem(entity: Column, v: Column, anime_id: Column) -> Column:
+    """The first reason a parsed landed document ``v`` must not be loaded, or null when
+    valid: ``invalid_json``, ``bad_type`` or ``key_mismatch``."""
     types_ok = (F.when(entity == "descriptions", J.fields_fit(v, DESCRIPTION_TYPES))
                 .when(entity == "statistics", J.fields_fit(v, STATISTICS_TYPES))
                 .when(entity == "episodes", J.fields_fit(v, {"anime_id": "integer"})
@@ -76,7 +85,7 @@ def doc_problem(entity: Column, doc: Column, anime_id: Column) -> Column:
 def quarantine_invalid_docs(landed: DataFrame) -> DataFrame:
     """Distinct landed rows that fail validation, with the reason."""
     distinct = landed.dropDuplicates(["path", "landed_at"])
-    checked = distinct.withColumn("reason", doc_problem(F.col("entity"), F.col("doc"), F.col("anime_id")))
+    checked = with_problem(distinct)
     return checked.filter(F.col("reason").isNotNull()).select("path", "entity", "anime_id", "landed_at", "reason")
 
 
@@ -104,42 +113,69 @@ def flatten_landed_characters(landed: DataFrame) -> DataFrame:
     return _list_rows(docs, "characters", "anime_id", "landed_at")
 
 
+def checked_current_docs(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                         days: int = RETENTION_DAYS) -> DataFrame:
+    """Current documents of every entity with the reason each must not be loaded (null
+    when valid). A path whose newest live document is invalid is quarantined; an older
+    valid version is not used in its place. Materialise this once and split it with
+    :func:`split_checked` when several tables are loaded from it."""
+    return with_problem(current_landed_docs(landed, as_of, days))
+
+
+def split_checked(checked: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """(loadable documents, quarantined paths with reason) of one entity."""
+    mine = checked.filter(F.col("entity") == entity)
+    good = mine.filter(F.col("reason").isNull()).drop("reason")
+    bad = mine.filter(F.col("reason").isNotNull()).select("path", "entity", "anime_id", "landed_at", "reason")
+    return good, bad
+
+
 def loadable_docs(landed: DataFrame, entity: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   days: int = RETENTION_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Current documents of one entity split into (loadable, quarantined-with-reason).
+    """Current documents of one entity split into (loadable, quarantined-with-reason)."""
+    return split_checked(checked_current_docs(landed.filter(F.col("entity") == entity), as_of, days), entity)
+
+
+def descriptions_from_docs(good: DataFrame) -> DataFrame:
+    parsed = good.withColumn("_d", F.from_json("doc", schemas.RAW_DESCRIPTIONS))
+    return parsed.select(F.col("anime_id"), *[F.col(f"_d.{n}").alias(n) for n, _ in schemas.DESCRIPTION_FIELDS[1:]])
 
-    A path whose newest live document is invalid is quarantined; an older valid
-    version is not used in its place.
-    """
-    current = current_landed_docs(landed.filter(F.col("entity") == entity), as_of, days)
-    checked = current.withColumn("reason", doc_problem(F.col("entity"), F.col("doc"), F.col("anime_id")))
-    good = checked.filter(F.col("reason").isNull()).drop("reason")
-    bad = checked.filter(F.col("reason").isNotNull()).select("path", "entity", "anime_id", "landed_at", "reason")
-    return good, bad
+
+def statistics_from_docs(good: DataFrame) -> DataFrame:
+    parsed = good.withColumn("_d", F.from_json("doc", schemas.RAW_STATISTICS))
+    return parsed.select(F.col("anime_id"), *[F.col(f"_d.{n}").alias(n) for n, _ in schemas.STATISTICS_FIELDS[1:]])
+
+
+def episodes_from_docs(good: DataFrame) -> DataFrame:
+    parsed = good.withColumn("_d", F.from_json("doc", schemas.EPISODES_DOC))
+    return _list_rows(parsed, "episodes", "anime_id").select("anime_id", "episode_id", "title", "score", "filler")
+
+
+def characters_from_docs(good: DataFrame) -> DataFrame:
+    parsed = good.withColumn("_d", F.from_json("doc", schemas.CHARACTERS_DOC))
+    return _list_rows(parsed, "characters", "anime_id").select("anime_id", "character_id", "name", "image_url")
+
+
+RAW_FROM_DOCS = {"descriptions": descriptions_from_docs, "statistics": statistics_from_docs,
+                 "episodes": episodes_from_docs, "characters": characters_from_docs}
 
 
 def load_descriptions(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Flat raw descriptions from the current valid documents, and the quarantine."""
     good, bad = loadable_docs(landed, "descriptions", as_of)
-    parsed = good.withColumn("_d", F.from_json("doc", schemas.RAW_DESCRIPTIONS))
-    cols = [F.col("anime_id")] + [F.col(f"_d.{n}").alias(n) for n, _ in schemas.DESCRIPTION_FIELDS[1:]]
-    return parsed.select(*cols), bad
+    return descriptions_from_docs(good), bad
 
 
 def load_statistics(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     good, bad = loadable_docs(landed, "statistics", as_of)
-    parsed = good.withColumn("_d", F.from_json("doc", schemas.RAW_STATISTICS))
-    cols = [F.col("anime_id")] + [F.col(f"_d.{n}").alias(n) for n, _ in schemas.STATISTICS_FIELDS[1:]]
-    return parsed.select(*cols), bad
+    return statistics_from_docs(good), bad
 
 
 def load_episodes(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     good, bad = loadable_docs(landed, "episodes", as_of)
-    parsed = good.withColumn("_d", F.from_json("doc", schemas.EPISODES_DOC))
-    return _list_rows(parsed, "episodes", "anime_id").select("anime_id", "episode_id", "title", "score", "filler"), bad
+    return episodes_from_docs(good), bad
 
 
 def load_characters(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     good, bad = loadable_docs(landed, "characters", as_of)
-    parsed = good.withColumn("_d", F.from_json("doc", schemas.CHARACTERS_DOC))
-    return _list_rows(parsed, "characters", "anime_id").select("anime_id", "character_id", "name", "image_url"), bad
+    return characters_from_docs(good), bad

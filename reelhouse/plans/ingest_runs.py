@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import ingest, landing
 from reelhouse.operators.landing import DEFAULT_AS_OF
-from reelhouse.session import work_dir
+from reelhouse.session import checkpoint_root, work_dir
 from reelhouse.sources import versioned
 from reelhouse.sources.tables import read_table
 
@@ -74,7 +74,8 @@ def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, response
     """Classify every seed title for one entity, publish the outcome, then land the
     documents of the uploaded keys, stamped ``landed_at = as_of``."""
     run_root = run_root or work_dir(spark, f"ingest-{entity}")
-    payloads = normalised_payloads(responses, entity)
+    checkpoint_root(spark)
+    payloads = normalised_payloads(responses, entity).checkpoint(eager=True)
     outcome = ingest.ingest_outcome(seed, area.read(spark), payloads, entity, as_of)
     if entity == "episodes":
         extra = payloads.select("anime_id", "truncated", "episode_count")
@@ -224,29 +225,32 @@ def flatten_landed_characters(spark: SparkSession, folder: str) -> DataFrame:
     return landing.flatten_landed_characters(read_table(spark, folder, "landed_docs"))
 
 
-def _load(spark: SparkSession, folder: str, entity: str, loader) -> DataFrame:
-    """Load one raw table, publish it and its quarantine list, and return the table."""
-    rows, bad = loader(read_table(spark, folder, "landed_docs"))
+def _load(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """Load one raw table, publish it and its quarantine list, and return the table.
+    Current documents are chosen and validated once; both outputs are cut from that."""
+    landed = read_table(spark, folder, "landed_docs").filter(F.col("entity") == entity)
     root = work_dir(spark, f"raw_{entity}")
+    checked_path = versioned.publish(landing.checked_current_docs(landed), f"{root}/current_docs")
+    good, bad = landing.split_checked(spark.read.parquet(checked_path), entity)
     versioned.publish(bad, f"{root}/quarantine")
-    path = versioned.publish(rows, f"{root}/table")
+    path = versioned.publish(landing.RAW_FROM_DOCS[entity](good), f"{root}/table")
     return spark.read.parquet(path)
 
 
 def load_descriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder, "descriptions", landing.load_descriptions)
+    return _load(spark, folder, "descriptions")
 
 
 def load_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder, "statistics", landing.load_statistics)
+    return _load(spark, folder, "statistics")
 
 
 def load_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder, "episodes", landing.load_episodes)
+    return _load(spark, folder, "episodes")
 
 
 def load_characters(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder, "characters", landing.load_characters)
+    return _load(spark, folder, "characters")
 
 
 def landing_freshness_report(spark: SparkSession, folder: str,
@@ -264,7 +268,7 @@ def landing_freshness_report(spark: SparkSession, folder: str,
     per_path = landed.groupBy("entity", "path").agg(F.max("landed_at").alias("_last"))
     expired = per_path.filter(F.col("_last") <= cutoff).groupBy("entity").agg(F.count(F.lit(1)).alias("expired_paths"))
     current = landing.current_landed_docs(landed, as_of)
-    invalid = current.filter(landing.doc_problem(F.col("entity"), F.col("doc"), F.col("anime_id")).isNotNull()) \
+    invalid = landing.with_problem(current).filter(F.col("reason").isNotNull()) \
         .groupBy("entity").agg(F.count(F.lit(1)).alias("invalid_current"))
     pend = pending_keys(spark, folder).groupBy("entity").agg(F.count(F.lit(1)).alias("pending"))
     out = spark_entities

@@ -80,7 +80,7 @@ def _merge_current(run: StreamRun, table: str, keep_valid_only: bool, entity: st
         if entity:
             rows = rows.filter(F.col("entity") == entity)
         if keep_valid_only:
-            rows = rows.filter(landing.doc_problem(F.col("entity"), F.col("doc"), F.col("anime_id")).isNull())
+            rows = landing.with_problem(rows, "_problem").filter(F.col("_problem").isNull()).drop("_problem")
         previous = versioned.read_current(spark, root, schema=schemas_struct())
         merged = landing.latest_per_path(previous.unionByName(rows.select(*previous.columns)))
         versioned.publish(merged, root, version=versioned.new_version_name(batch_id))
