@@ -2,7 +2,8 @@
 
 Fields may hold commas, doubled double quotes and line breaks inside quotes,
 and lines may end in CRLF. The reader parses quoted fields across lines and
-never infers the schema; an empty field reads as null.
+never infers the schema; an empty field reads as null. A line break inside a
+quoted field is read as ``\n`` (the CSV parser normalises CRLF there).
 """
 
 from __future__ import annotations
