@@ -292,3 +292,21 @@ SELECT anime_id, episode_id, count(*)::BIGINT AS copies,
        count(DISTINCT (title, score, filler)) > 1 AS conflicting
 FROM episodes GROUP BY anime_id, episode_id HAVING count(*) > 1
 """
+
+
+SERIES_KEY_SQL_EXPR = """regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_extract(
+    regexp_replace(regexp_replace(lower(title), '\\b\\d+(st|nd|rd|th)\\b', '', 'g'),
+                   '\\b(season|part|chapter|the|movie)\\b', '', 'g'),
+    '^([^:\\-–]*)', 1), '^\\s+|\\s+$', '', 'g'), '[^a-z0-9\\s]+$', ''), '\\s+\\d+$', ''),
+    '^\\s+|\\s+$', '', 'g')"""
+
+SERIES_KEY_SQL = f"SELECT anime_id, {SERIES_KEY_SQL_EXPR} AS series_key FROM title_descriptions"
+
+FRANCHISE_ROLLUP_SQL = f"""
+WITH b AS (SELECT *, {SERIES_KEY_SQL_EXPR} AS series_key FROM {_BASE})
+SELECT series_key, count(*)::BIGINT AS titles, coalesce(sum(total_episodes), 0)::BIGINT AS episodes,
+       avg(score) AS mean_score, min(airing_start) AS first_aired,
+       arg_min(anime_id, (CASE WHEN popularity_rank > 0 THEN 0 ELSE 1 END,
+                          CASE WHEN popularity_rank > 0 THEN popularity_rank END, anime_id)) AS flagship_id
+FROM b GROUP BY series_key
+"""

@@ -98,6 +98,73 @@ def test_loads_skip_quarantined_paths(spark, folder):
     assert spark_rows(R.load_episodes(spark, folder)) == want
 
 
-def _norm_tuple(t):
-    return tuple(_norm(float(v) if isinstance(v, int) and not isinstance(v, bool) and i == 3 else v, 9)
+def _norm_tuple(t, score_at=3):
+    return tuple(_norm(float(v) if isinstance(v, int) and not isinstance(v, bool) and i == score_at else v, 9)
                  for i, v in enumerate(t))
+
+
+def test_pending_keys(spark, folder):
+    seed, landed = B.rows(folder, "title_seed"), B.rows(folder, "landed_docs")
+    live_paths = {r["path"] for r in B.live(landed)}
+    want = Counter((e, r["anime_id"]) for e in B.ENTITIES for r in {x["anime_id"]: x for x in seed}.values()
+                   if f"{e}/anime_{r['anime_id']}.json" not in live_paths)
+    assert spark_rows(R.pending_keys(spark, folder)) == want
+
+
+def test_flatten_landed_episodes(spark, folder):
+    want = Counter()
+    for r in B.rows(folder, "landed_docs"):
+        doc, ok = B.loads(r["doc"])
+        if r["entity"] != "episodes" or not ok or not isinstance(doc, dict):
+            continue
+        for e in doc.get("episodes") or []:
+            want[_norm_tuple((r["anime_id"], r["landed_at"], e.get("episode_id"), e.get("title"),
+                              e.get("score"), e.get("filler")), score_at=4)] += 1
+    assert spark_rows(R.flatten_landed_episodes(spark, folder)) == want
+
+
+def test_ingest_episodes_flags_and_counts(spark, folder):
+    seed, landed, resp = (B.rows(folder, t) for t in ("title_seed", "landed_docs", "api_responses"))
+    status = B.ingest_status(seed, landed, resp, "episodes")
+    assembled = B.assemble(resp)
+    counts, truncated = Counter(r[0] for r in assembled), {r[0]: r[6] for r in assembled}
+    want = {aid: (s, truncated.get(aid) if s == "uploaded" else (False if s == "failed" else None),
+                  counts.get(aid) if s == "uploaded" else None) for aid, s in status.items()}
+    got = {r.anime_id: (r.status, r.truncated, r.episode_count) for r in R.ingest_episodes(spark, folder).collect()}
+    assert got == want
+
+
+def test_seed_refresh_diff(spark, folder):
+    new = {r[0]: r for r in B.build_seed(B.rows(folder, "listing_pages"))}
+    old = {r["anime_id"]: (r["anime_id"], r["title"], r["title_english"]) for r in B.rows(folder, "title_seed")}
+    want = Counter()
+    for aid in set(new) | set(old):
+        if aid not in old:
+            want[(aid, "added", None, new[aid][1])] += 1
+        elif aid not in new:
+            want[(aid, "removed", old[aid][1], None)] += 1
+        elif any((a or "") != (b or "") for a, b in zip(old[aid][1:], new[aid][1:])):
+            want[(aid, "renamed", old[aid][1], new[aid][1])] += 1
+    assert spark_rows(R.seed_refresh_diff(spark, folder)) == want
+
+
+def test_landing_freshness_report(spark, folder):
+    seed, landed = B.rows(folder, "title_seed"), B.rows(folder, "landed_docs")
+    live_rows = B.live(landed)
+    cur = B.current(landed)
+    seed_ids = {r["anime_id"] for r in seed}
+    want = Counter()
+    for e in B.ENTITIES:
+        mine = [r for r in landed if r["entity"] == e]
+        live_e = [r for r in live_rows if r["entity"] == e]
+        last = {}
+        for r in mine:
+            last[r["path"]] = max(last.get(r["path"], r["landed_at"]), r["landed_at"])
+        expired = sum(1 for t in last.values() if t <= B.AS_OF - B.WINDOW)
+        invalid = sum(1 for r in cur.values() if r["entity"] == e and B.problem(r) is not None)
+        live_paths = {r["path"] for r in live_e}
+        pending = sum(1 for a in seed_ids if f"{e}/anime_{a}.json" not in live_paths)
+        times = [r["landed_at"] for r in live_e]
+        want[_norm_tuple((e, len(live_paths), expired, invalid, pending, min(times, default=None),
+                          max(times, default=None)))] += 1
+    assert spark_rows(R.landing_freshness_report(spark, folder)) == want
