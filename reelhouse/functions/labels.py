@@ -11,11 +11,12 @@ rounding does not see, so the formatting runs as one vectorised pandas UDF.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelhouse.functions.numeric import utc_date
+from reelhouse.session import ensure_workers_can_import
 
 MISSING = "—"  # em dash shown for a missing value
 
@@ -28,6 +29,9 @@ def _fixed(values: pd.Series, decimals: pd.Series) -> pd.Series:
 
 def fixed(value: Column, decimals: int) -> Column:
     """``value`` with exactly ``decimals`` decimals (half-even on the binary value)."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ensure_workers_can_import(active)
     return _fixed(value.cast("double"), F.lit(decimals))
 
 

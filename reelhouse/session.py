@@ -8,9 +8,11 @@ only a local session may fall back to a fresh temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import time
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,37 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED_FLAG = "spark.reelhouse.workersCanImport"
+
+
+def _workers_can_import(spark: SparkSession) -> bool:
+    def probe(_):
+        import importlib.util
+        return importlib.util.find_spec("reelhouse") is not None
+    return all(spark.sparkContext.parallelize([0], 1).map(probe).collect())
+
+
+def ensure_workers_can_import(spark: SparkSession) -> None:
+    """Make sure Python workers can import this package before a Python UDF runs.
+
+    Checked once per session with a one-task job. A local session that cannot is
+    given the package as a zip with ``addPyFile``; a cluster must ship it with
+    ``--py-files`` (or install it on the executors).
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    if not _workers_can_import(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("executors cannot import reelhouse: submit it with --py-files")
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="reelhouse-pyfiles-"), "reelhouse.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")

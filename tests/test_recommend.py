@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from reelhouse.operators import recommend
+from reelhouse.operators import insights, recommend
 from reelhouse.plans import catalogue as C
 
 from tests.oracle import assert_same, duck, rows_of_duck
@@ -8,7 +8,7 @@ from tests.oracle import assert_same, duck, rows_of_duck
 
 def test_series_key_matches_sql(spark, sf001, odd):
     for folder in (sf001, odd):
-        assert_same(C.series_key(spark, folder), duck(folder), recommend.SERIES_KEY_SQL)
+        assert_same(C.series_key(spark, folder), duck(folder), insights.SERIES_KEY_SQL)
 
 
 def test_series_key_examples(spark):
