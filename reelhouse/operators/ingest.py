@@ -198,6 +198,17 @@ def pending_keys(seed: DataFrame, landed: DataFrame, entity: str, as_of: dt.date
     return ids.join(live, "path", "left_anti").select(F.lit(entity).alias("entity"), "anime_id")
 
 
+def pending_keys_all(seed: DataFrame, landed: DataFrame, entities: tuple[str, ...] = schemas.ENTITIES,
+                     as_of: dt.datetime = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+    """Pending (entity, anime_id) for several entities in one pass: each seed id is
+    expanded to its landing paths and anti-joined once with the live paths."""
+    live = live_landed_docs(landed, as_of, days).filter(F.col("entity").isin(*entities)).select("path").distinct()
+    keys = F.array(*[F.struct(F.lit(e).alias("entity"), landed_path(e, F.col("anime_id")).alias("path"))
+                     for e in entities])
+    ids = seed.select("anime_id").distinct().select("anime_id", F.inline(keys))
+    return ids.join(live, "path", "left_anti").select("entity", "anime_id")
+
+
 def ingest_outcome(seed: DataFrame, landed: DataFrame, uploadable: DataFrame, entity: str,
                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per distinct seed id: 'skipped' (a live document exists), 'uploaded' (the

@@ -83,10 +83,14 @@ def doc_problem(entity: Column, v: Column, anime_id: Column) -> Column:
 
 
 def quarantine_invalid_docs(landed: DataFrame) -> DataFrame:
-    """Distinct landed rows that fail validation, with the reason."""
-    distinct = landed.dropDuplicates(["path", "landed_at"])
-    checked = with_problem(distinct)
-    return checked.filter(F.col("reason").isNotNull()).select("path", "entity", "anime_id", "landed_at", "reason")
+    """Distinct landed rows that fail validation, with the reason.
+
+    Validation depends only on the row, so it runs map-side first; only the
+    (few) failing rows are shuffled to drop exact repeats.
+    """
+    checked = with_problem(landed)
+    return checked.filter(F.col("reason").isNotNull()).select("path", "entity", "anime_id", "landed_at", "reason") \
+        .dropDuplicates(["path", "landed_at"])
 
 
 def _valid_objects(landed: DataFrame, entity: str) -> DataFrame:

@@ -198,11 +198,7 @@ def seed_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def pending_keys(spark: SparkSession, folder: str) -> DataFrame:
     seed = read_table(spark, folder, "title_seed")
     landed = read_table(spark, folder, "landed_docs")
-    parts = [ingest.pending_keys(seed, landed, e) for e in schemas.ENTITIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return ingest.pending_keys_all(seed, landed)
 
 
 def live_landed_docs(spark: SparkSession, folder: str) -> DataFrame:
