@@ -50,22 +50,21 @@ def is_null_or_absent(v: Column, path: str) -> Column:
     return k.isNull() | (k == "VOID")
 
 
+_FITS = {
+    "integer": r"^(VOID|TINYINT|SMALLINT|INT|BIGINT)$",
+    "number": r"^(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$",
+    "string": r"^(VOID|STRING)$",
+    "boolean": r"^(VOID|BOOLEAN)$",
+}
+
+
 def fits(k: Column, expected: str) -> Column:
     """Whether a JSON type name fits an expected field type; absent and null always fit.
 
     ``expected`` is ``integer``, ``number`` (integers allowed), ``string`` or ``boolean``.
+    The type name is evaluated once, by a single pattern test.
     """
-    if expected == "integer":
-        ok = k.isin(*INTEGER_KINDS)
-    elif expected == "number":
-        ok = k.isin(*INTEGER_KINDS, *FLOAT_KINDS) | k.startswith("DECIMAL")
-    elif expected == "string":
-        ok = k == "STRING"
-    elif expected == "boolean":
-        ok = k == "BOOLEAN"
-    else:
-        raise ValueError(expected)
-    return k.isNull() | (k == "VOID") | ok
+    return F.coalesce(k, F.lit("VOID")).rlike(_FITS[expected])
 
 
 def fields_fit(v: Column, expected: dict[str, str]) -> Column:
@@ -79,11 +78,10 @@ def fields_fit(v: Column, expected: dict[str, str]) -> Column:
 def list_fits(v: Column, path: str, element_fields: dict[str, str]) -> Column:
     """The value at ``path`` is absent, null, or an array of objects whose listed
     fields fit their types."""
-    k = kind_at(v, path)
     items = F.try_variant_get(v, path, "array<variant>")
 
     def bad(item: Column) -> Column:
         return ~(is_object(item) & fields_fit(item, element_fields))
 
-    is_list = F.coalesce(k.startswith("ARRAY"), F.lit(False))
-    return k.isNull() | (k == "VOID") | (is_list & ~F.exists(items, bad))
+    shape_ok = F.coalesce(kind_at(v, path), F.lit("VOID")).rlike(r"^(VOID|ARRAY<.*)$")
+    return shape_ok & ~F.coalesce(F.exists(items, bad), F.lit(False))
