@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse import schemas
 from reelhouse.functions.labels import compact_count, fixed, month_year, or_missing
 from reelhouse.functions.numeric import score_cents
+from reelhouse.functions.tags import genre_set, studio_set
 from reelhouse.functions.text import display_title, series_key, synopsis_html
 from reelhouse.operators.marts import TITLE_BASE_SQL
 
@@ -310,3 +312,62 @@ SELECT series_key, count(*)::BIGINT AS titles, coalesce(sum(total_episodes), 0):
                           CASE WHEN popularity_rank > 0 THEN popularity_rank END, anime_id)) AS flagship_id
 FROM b GROUP BY series_key
 """
+
+
+def studio_yearly_output(mart: DataFrame) -> DataFrame:
+    """Productions per studio and airing year (UTC year of the airing start): each
+    co-production counts for every studio it names; titles without a start date or a
+    studio are left out. Studio names are split at commas and trimmed."""
+    studios = mart.filter(F.col("airing_year").isNotNull()).select(
+        "airing_year", "anime_id", F.explode(F.array_distinct(studio_set(F.col("studios")))).alias("studio"))
+    return studios.filter(F.col("studio") != "").groupBy("studio", "airing_year").agg(
+        F.count(F.lit(1)).alias("productions"))
+
+
+def audience_score_distribution(statistics: DataFrame) -> DataFrame:
+    """Audience votes per score bucket in long form with each title's weighted user score
+    (sum of score x votes over sum of votes, from exact integer sums); buckets without
+    votes data are left out, and titles without any votes get a null mean."""
+    buckets = F.array(*[F.struct(F.lit(n).alias("bucket"), F.col(f"score_{n}_votes").alias("votes"),
+                                 F.col(f"score_{n}_pct").alias("pct")) for n in schemas.SCORE_BUCKETS])
+    long = statistics.select("anime_id", F.inline(buckets)).filter(F.col("votes").isNotNull())
+    per_title = long.groupBy("anime_id").agg(
+        F.sum(F.col("votes") * F.col("bucket")).alias("_weighted"), F.sum("votes").alias("_votes"))
+    mean = F.when(F.col("_votes") > 0, F.col("_weighted") / F.col("_votes"))
+    return long.join(per_title.select("anime_id", mean.alias("weighted_score")), "anime_id") \
+        .select("anime_id", F.col("bucket").cast("int").alias("bucket"), F.col("votes").cast("bigint"), "pct",
+                "weighted_score")
+
+
+def genre_popularity(base: DataFrame) -> DataFrame:
+    """Per genre carried in any genre slot: titles, their summed audience, and mean site
+    score; a genre named twice by one title counts once."""
+    genres = base.select("anime_id", "total_users", "score", F.explode(F.array_distinct(genre_set())).alias("genre"))
+    return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("titles"),
+                                       F.sum("total_users").alias("total_users"), F.avg("score").alias("mean_score"))
+
+
+STUDIO_YEARLY_OUTPUT_SQL = f"""
+WITH m AS (SELECT anime_id, studios, CAST(year(timezone('UTC', airing_start)) AS INTEGER) AS airing_year
+           FROM {_BASE} WHERE airing_start IS NOT NULL AND studios IS NOT NULL),
+s AS (SELECT DISTINCT anime_id, airing_year, regexp_replace(p, '^\\s+|\\s+$', '', 'g') AS studio
+      FROM m, unnest(string_split(studios, ',')) AS t(p))
+SELECT studio, airing_year, count(*)::BIGINT AS productions FROM s WHERE studio <> '' GROUP BY ALL
+"""
+
+AUDIENCE_SCORE_DISTRIBUTION_SQL = """
+WITH l AS (""" + " UNION ALL ".join(
+    f"SELECT anime_id, {n} AS bucket, score_{n}_votes AS votes, score_{n}_pct AS pct FROM title_statistics "
+    f"WHERE score_{n}_votes IS NOT NULL" for n in range(1, 11)) + """),
+t AS (SELECT anime_id, CASE WHEN sum(votes) > 0 THEN sum(votes * bucket) / sum(votes) END AS weighted_score
+      FROM l GROUP BY anime_id)
+SELECT l.anime_id, l.bucket::INTEGER AS bucket, l.votes::BIGINT AS votes, l.pct, t.weighted_score
+FROM l JOIN t USING (anime_id)
+"""
+
+GENRE_POPULARITY_SQL = f"""
+WITH g AS (SELECT DISTINCT anime_id, total_users, score, unnest(
+             list_filter([genre_1, genre_2, genre_3], lambda x: x IS NOT NULL)) AS genre FROM {_BASE})
+SELECT genre, count(*)::BIGINT AS titles, sum(total_users)::BIGINT AS total_users, avg(score) AS mean_score
+FROM g GROUP BY genre
+"""

@@ -298,3 +298,17 @@ def title_detail_report(spark: SparkSession, folder: str) -> DataFrame:
 def franchise_components(spark: SparkSession, folder: str) -> DataFrame:
     return franchise.franchise_components(read_table(spark, folder, "title_descriptions"),
                                           read_table(spark, folder, "title_characters"))
+
+
+# --- further catalogue reports -------------------------------------------------------------
+
+def studio_yearly_output(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.studio_yearly_output(marts.mart_anime(title_base_of(spark, folder)))
+
+
+def audience_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.audience_score_distribution(staged_statistics(spark, folder))
+
+
+def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.genre_popularity(title_base_of(spark, folder))

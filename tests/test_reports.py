@@ -27,6 +27,9 @@ CASES = [
     ("yearly_genre_summary", insights.YEARLY_GENRE_SUMMARY_SQL),
     ("orphan_children_report", insights.ORPHAN_CHILDREN_REPORT_SQL),
     ("episode_key_conflicts", insights.EPISODE_KEY_CONFLICTS_SQL),
+    ("studio_yearly_output", insights.STUDIO_YEARLY_OUTPUT_SQL),
+    ("audience_score_distribution", insights.AUDIENCE_SCORE_DISTRIBUTION_SQL),
+    ("genre_popularity", insights.GENRE_POPULARITY_SQL),
 ]
 
 
