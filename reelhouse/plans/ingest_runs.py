@@ -75,8 +75,12 @@ def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, response
     documents of the uploaded keys, stamped ``landed_at = as_of``."""
     run_root = run_root or work_dir(spark, f"ingest-{entity}")
     checkpoint_root(spark)
-    payloads = normalised_payloads(responses, entity).checkpoint(eager=True)
-    outcome = ingest.ingest_outcome(seed, area.read(spark), payloads, entity, as_of)
+    landed = area.read(spark)
+    # only responses of keys without a live document are parsed: a re-run costs what is new
+    pending = ingest.pending_keys(seed, landed, entity, as_of).select("anime_id")
+    needed = responses.join(pending, "anime_id", "left_semi")
+    payloads = normalised_payloads(needed, entity).checkpoint(eager=True)
+    outcome = ingest.ingest_outcome(seed, landed, payloads, entity, as_of)
     if entity == "episodes":
         extra = payloads.select("anime_id", "truncated", "episode_count")
         outcome = outcome.join(extra, "anime_id", "left").select(
