@@ -115,9 +115,22 @@ def top_studios(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.top_studios(staged_descriptions(spark, folder), top=50)
 
 
-def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    ids = rankings.default_lookup_ids(staged_descriptions(spark, folder))
-    return rankings.title_lookup(title_base_of(spark, folder), ids)
+def title_lookup(spark: SparkSession, folder: str, ids: list[int] | None = None) -> DataFrame:
+    """Full title-base rows for a list of ids (default: 4817 and the ten smallest ids).
+
+    The ids (a bounded parameter) are pushed as ``anime_id IN (...)`` into the scans of
+    all three inputs, so a lookup reads and aggregates only those titles' rows.
+    """
+    if ids is None:
+        ids = [r.anime_id for r in rankings.default_lookup_ids(staged_descriptions(spark, folder)).collect()]
+    wanted = sorted({int(i) for i in ids})
+
+    def only(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("anime_id").isin(wanted))
+
+    base = marts.title_base(only(staged_descriptions(spark, folder)), only(staged_statistics(spark, folder)),
+                            marts.episode_agg(only(staged_episodes(spark, folder))))
+    return rankings.title_lookup(base, wanted)
 
 
 # --- facets ------------------------------------------------------------------------
