@@ -55,36 +55,36 @@ def run_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
     return df.agg(*aggs).select(F.inline(rows)).withColumn("passed", F.col("violations") == 0)
 
 
-def _contract_shape(report: DataFrame, column_name: str = "column") -> DataFrame:
+def _long_form(report: DataFrame, column_name: str = "column") -> DataFrame:
     return report.select("table", F.col("column").alias(column_name), "violations", "passed")
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """Null counts for every column of every table given."""
     parts = [run_checks(df, name, [Check("not_null", (c,)) for c in df.columns]) for name, df in tables.items()]
-    return _contract_shape(_union(parts))
+    return _long_form(_union(parts))
 
 
 def check_unique(entries: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     """Rows repeating a fully non-null key, per (table, key columns) entry."""
     parts = [run_checks(df, name, [Check("unique", tuple(keys))]) for name, df, keys in entries]
-    return _contract_shape(_union(parts), "key")
+    return _long_form(_union(parts), "key")
 
 
 def check_positive(entries: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     parts = [run_checks(df, name, [Check("positive", (c,)) for c in cols]) for name, df, cols in entries]
-    return _contract_shape(_union(parts))
+    return _long_form(_union(parts))
 
 
 def check_non_negative(entries: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     parts = [run_checks(df, name, [Check("non_negative", (c,)) for c in cols]) for name, df, cols in entries]
-    return _contract_shape(_union(parts))
+    return _long_form(_union(parts))
 
 
 def check_accepted_values(entries: Sequence[tuple[str, DataFrame, str, Sequence[str]]]) -> DataFrame:
     parts = [run_checks(df, name, [Check("accepted_values", (col,), tuple(values))])
              for name, df, col, values in entries]
-    return _contract_shape(_union(parts))
+    return _long_form(_union(parts))
 
 
 def check_statistics_consistency(statistics: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from reelhouse.plans import ingest_runs as R
 
 from tests import bruteforce as B
-from tests.oracle import _norm, rows_of_spark
+from tests.duck_compare import _norm, rows_of_spark
 
 
 def spark_rows(df):

@@ -7,7 +7,7 @@ from reelhouse.sources import versioned
 from reelhouse.sources.tables import read_table
 
 from tests import bruteforce as B
-from tests.oracle import rows_of_spark
+from tests.duck_compare import rows_of_spark
 
 
 def test_daily_build_equals_marts_of_loaded_tables_and_reruns_identically(spark, sf001):
@@ -54,7 +54,7 @@ def test_upsert_matches_brute_force_and_is_idempotent(spark, sf001):
     want.update(incoming)
     got = jobs.upsert_descriptions_from_landing(spark, sf001)
     norm = rows_of_spark(got)
-    from tests.oracle import _norm
+    from tests.duck_compare import _norm
     assert norm == Counter(tuple(_norm(float(v) if i == 6 and v is not None else v, 9) for i, v in enumerate(t))
                            for t in want.values())
     twice = jobs.upsert_descriptions(got, landing.load_descriptions(read_table(spark, sf001, "landed_docs"))[0])

@@ -6,7 +6,7 @@ import duckdb
 from reelhouse.operators import insights
 from reelhouse.plans import catalogue as C
 
-from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
+from tests.duck_compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 
 def python_count_label(n):

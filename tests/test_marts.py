@@ -1,7 +1,7 @@
 from reelhouse.operators import marts, staging
 from reelhouse.plans import catalogue as C
 
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 
 def test_staging_matches_sql(spark, sf001):

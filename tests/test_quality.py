@@ -4,7 +4,7 @@ from reelhouse.operators import quality
 from reelhouse.operators.quality import Check, run_checks
 from reelhouse.plans import catalogue as C
 
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 CASES = [
     ("check_not_null", quality.CHECK_NOT_NULL_SQL),

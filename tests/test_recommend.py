@@ -3,7 +3,7 @@ from collections import defaultdict
 from reelhouse.operators import insights, recommend
 from reelhouse.plans import catalogue as C
 
-from tests.oracle import assert_same, duck, rows_of_duck
+from tests.duck_compare import assert_same, duck, rows_of_duck
 
 
 def test_series_key_matches_sql(spark, sf001, odd):

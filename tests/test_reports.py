@@ -3,7 +3,7 @@ import pytest
 from reelhouse.operators import facets, insights, rankings
 from reelhouse.plans import catalogue as C
 
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 CASES = [
     ("catalog_listing", rankings.CATALOG_LISTING_SQL),

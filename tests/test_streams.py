@@ -9,7 +9,7 @@ from reelhouse import schemas
 from reelhouse.streaming import landing_streams as S
 
 from tests import bruteforce as B
-from tests.oracle import assert_same, duck, rows_of_spark
+from tests.duck_compare import assert_same, duck, rows_of_spark
 
 
 def split_table(folder, name, parts, into):
