@@ -165,11 +165,18 @@ def assemble_episode_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- seed ---------------------------------------------------------------------------
 
+def publish_seed(spark: SparkSession, pages: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Build the seed from listing pages, publish it as a new version of the seed table
+    at ``root`` (replacing the previous one for readers) and report the ids written."""
+    path = versioned.publish(ingest.build_seed(pages), root)
+    stored = spark.read.schema(schemas.SEED).parquet(path)
+    return stored, stored.count()
+
+
 def build_title_seed(spark: SparkSession, folder: str) -> DataFrame:
     """The seed list rebuilt from the listing pages, published as a new version."""
-    seed = ingest.build_seed(read_table(spark, folder, "listing_pages"))
-    path = versioned.publish(seed, work_dir(spark, "title_seed"))
-    return spark.read.parquet(path)
+    stored, _ = publish_seed(spark, read_table(spark, folder, "listing_pages"), work_dir(spark, "title_seed"))
+    return stored
 
 
 def seed_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
