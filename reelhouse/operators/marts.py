@@ -164,3 +164,4 @@ MART_CHARACTERS_SQL = """
 SELECT c.anime_id, d.title AS anime_title, c.character_id, c.name, c.image_url
 FROM title_characters c LEFT JOIN title_descriptions d USING (anime_id)
 """
+

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
+from reelhouse.operators.marts import EPISODE_AGG_SQL, MART_ANIME_SQL, MART_CHARACTERS_SQL, MART_EPISODES_SQL
 
 
 @dataclass(frozen=True)
@@ -210,3 +211,37 @@ SELECT * FROM (
   FROM title_statistics)
 WHERE negative_count OR pct_off OR total_short
 """
+
+
+def _report_sql(target: str, source: str, checks: Sequence[Check]) -> str:
+    parts = []
+    for chk in checks:
+        col = chk.columns[0]
+        if chk.kind == "not_null":
+            v = f"count(*) FILTER (WHERE {col} IS NULL)"
+        elif chk.kind == "unique":
+            v = (f"count(*) FILTER (WHERE {col} IS NOT NULL) - count(DISTINCT {col})")
+        elif chk.kind == "positive":
+            v = f"count(*) FILTER (WHERE {col} <= 0)"
+        elif chk.kind == "non_negative":
+            v = f"count(*) FILTER (WHERE {col} < 0)"
+        else:
+            values = ", ".join(f"'{x}'" for x in chk.values)
+            v = f"count(*) FILTER (WHERE {col} NOT IN ({values}))"
+        parts.append(f"SELECT '{target}' AS target, '{chk.label}' AS \"column\", '{chk.kind}' AS \"check\", "
+                     f"({v})::BIGINT AS violations FROM {source}")
+    return " UNION ALL ".join(parts)
+
+
+def quality_report_sql(episode_agg_sql: str, mart_anime_sql: str, mart_episodes_sql: str,
+                       mart_characters_sql: str) -> str:
+    """DuckDB SQL of :func:`quality_report` over SQL definitions of its four inputs."""
+    body = " UNION ALL ".join([
+        _report_sql("int_episode_agg", "agg", EPISODE_AGG_CHECKS), _report_sql("mart_anime", "ma", MART_ANIME_CHECKS),
+        _report_sql("mart_episodes", "me", MART_EPISODES_CHECKS),
+        _report_sql("mart_characters", "mc", MART_CHARACTERS_CHECKS)])
+    return (f"WITH agg AS ({episode_agg_sql}), ma AS ({mart_anime_sql}), me AS ({mart_episodes_sql}), "
+            f"mc AS ({mart_characters_sql}) SELECT *, violations = 0 AS passed FROM ({body})")
+
+
+QUALITY_REPORT_SQL = quality_report_sql(EPISODE_AGG_SQL, MART_ANIME_SQL, MART_EPISODES_SQL, MART_CHARACTERS_SQL)

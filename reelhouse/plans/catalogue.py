@@ -325,3 +325,18 @@ def audience_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return insights.genre_popularity(title_base_of(spark, folder))
+
+
+TITLE_DETAIL_REPORT_SQL = f"""
+WITH b AS ({marts.TITLE_BASE_SQL}),
+d AS ({insights.DISPLAY_FIELDS_SQL}),
+c AS ({insights.TITLE_SCORECARD_SQL}),
+ch AS (SELECT anime_id, count(DISTINCT character_id)::BIGINT AS main_characters FROM title_characters GROUP BY anime_id),
+s AS (SELECT anime_id, list(similar_id ORDER BY position) AS similar_ids FROM ({recommend.SIMILAR_TITLES_SQL})
+      GROUP BY anime_id)
+SELECT b.anime_id, d.display_name, c.card_score, c.card_episodes, c.completion_pct, b.best_episode_id,
+       coalesce(ch.main_characters, 0)::BIGINT AS main_characters,
+       coalesce(s.similar_ids, []::BIGINT[]) AS similar_ids
+FROM b LEFT JOIN d USING (anime_id) LEFT JOIN c USING (anime_id) LEFT JOIN ch USING (anime_id)
+     LEFT JOIN s USING (anime_id)
+"""

@@ -168,3 +168,41 @@ def test_landing_freshness_report(spark, folder):
         want[_norm_tuple((e, len(live_paths), expired, invalid, pending, min(times, default=None),
                           max(times, default=None)))] += 1
     assert spark_rows(R.landing_freshness_report(spark, folder)) == want
+
+
+def _current_good(folder, entity):
+    cur = B.current(B.rows(folder, "landed_docs"))
+    return [r for r in cur.values() if r["entity"] == entity and B.problem(r) is None]
+
+
+def test_load_descriptions_and_statistics(spark, folder):
+    want_d = Counter()
+    for r in _current_good(folder, "descriptions"):
+        doc = B.loads(r["doc"])[0]
+        want_d[_norm_tuple(tuple([r["anime_id"]] + [doc.get(f) for f in B.DESC_FIELDS[1:]]), score_at=6)] += 1
+    assert spark_rows(R.load_descriptions(spark, folder)) == want_d
+    want_s = Counter()
+    for r in _current_good(folder, "statistics"):
+        doc = B.loads(r["doc"])[0]
+        vals = [r["anime_id"]] + [doc.get(f) for f in B.STAT_FIELDS[1:]]
+        vals = [float(v) if f.endswith("_pct") and v is not None else v for f, v in zip(B.STAT_FIELDS, vals)]
+        want_s[tuple(_norm(v, 9) for v in vals)] += 1
+    assert spark_rows(R.load_statistics(spark, folder)) == want_s
+
+
+def test_load_characters(spark, folder):
+    want = Counter()
+    for r in _current_good(folder, "characters"):
+        for c in B.loads(r["doc"])[0].get("characters") or []:
+            want[(r["anime_id"], c.get("character_id"), c.get("name"), c.get("image_url"))] += 1
+    assert spark_rows(R.load_characters(spark, folder)) == want
+
+
+def test_status_report_counts(spark, folder):
+    seed, landed, resp = (B.rows(folder, t) for t in ("title_seed", "landed_docs", "api_responses"))
+    want = Counter()
+    for e in B.ENTITIES:
+        counts = Counter(B.ingest_status(seed, landed, resp, e).values())
+        for s in ("skipped", "failed", "uploaded"):
+            want[(e, s, counts.get(s, 0))] += 1
+    assert spark_rows(R.ingest_status_report(spark, folder)) == want

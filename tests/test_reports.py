@@ -1,6 +1,6 @@
 import pytest
 
-from reelhouse.operators import facets, insights, rankings
+from reelhouse.operators import facets, insights, quality, rankings
 from reelhouse.plans import catalogue as C
 
 from tests.duck_compare import assert_same, duck
@@ -30,6 +30,8 @@ CASES = [
     ("studio_yearly_output", insights.STUDIO_YEARLY_OUTPUT_SQL),
     ("audience_score_distribution", insights.AUDIENCE_SCORE_DISTRIBUTION_SQL),
     ("genre_popularity", insights.GENRE_POPULARITY_SQL),
+    ("quality_report", quality.QUALITY_REPORT_SQL),
+    ("title_detail_report", C.TITLE_DETAIL_REPORT_SQL),
 ]
 
 
