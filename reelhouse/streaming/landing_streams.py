@@ -1,13 +1,15 @@
 """Structured Streaming jobs over the landing area and the fetch log.
 
-Each job reads its table as a file stream (late and repeated rows included),
-keeps its progress in a streaming checkpoint, and merges every micro-batch
-into a versioned result table with ``foreachBatch``. A batch's output version
-is named after the batch id, so a batch replayed after a stop finds its
-version already committed and is skipped: rows are neither lost nor applied
-twice. Merges are idempotent anyway (newest document wins; partial counts
-are keyed by batch), and a run with ``availableNow`` ends with the exact
-final answer for everything read so far.
+Each job reads its table as a file stream (late and repeated rows included)
+and keeps its progress in a streaming checkpoint. Keyed state (the newest
+document per landing path) lives in Spark's state store: a streaming
+aggregation in update mode emits, per micro-batch, only the keys it changed,
+and ``foreachBatch`` appends those rows as a delta version named after the
+batch id. A batch replayed after a stop finds its delta already committed
+and is skipped, so rows are neither lost nor applied twice, and each batch
+writes in proportion to what it changed, not to the size of the table.
+Readers take the newest delta per key. Request counts are kept as per-batch
+partial counts in the same way.
 """
 
 from __future__ import annotations
@@ -70,33 +72,58 @@ def _run(stream: DataFrame, run: StreamRun, handler, name: str) -> None:
 
 # --- current document per path ---------------------------------------------------------
 
-def _merge_current(run: StreamRun, table: str, keep_valid_only: bool, entity: str | None):
+def _newest_per_path(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation: the newest row per path, kept in Spark's keyed state store.
+    In update mode each micro-batch emits only the paths whose state it touched."""
+    newest = F.max_by(F.struct("entity", "anime_id", "landed_at", "doc"), "landed_at")
+    return rows.groupBy("path").agg(newest.alias("r")).select("path", "r.entity", "r.anime_id", "r.landed_at", "r.doc")
+
+
+def _append_delta(run: StreamRun, table: str, shape):
+    """foreachBatch handler writing each batch's changed rows as a delta version named by
+    the batch id; a replayed batch whose delta is already committed is skipped."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         root = run.table(table)
         if _committed(spark, root, batch_id):
             return
-        rows = batch
-        if entity:
-            rows = rows.filter(F.col("entity") == entity)
-        if keep_valid_only:
-            rows = landing.with_problem(rows, "_problem").filter(F.col("_problem").isNull()).drop("_problem")
-        previous = versioned.read_current(spark, root, schema=schemas_struct())
-        merged = landing.latest_per_path(previous.unionByName(rows.select(*previous.columns)))
-        versioned.publish(merged, root, version=versioned.new_version_name(batch_id))
+        versioned.publish(shape(batch, batch_id), root, version=versioned.new_version_name(batch_id))
     return handle
 
 
+def read_deltas(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """Every committed delta version of a table (each batch once)."""
+    paths = [f"{root}/{v}" for v in versioned.committed_versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _run_update(stream: DataFrame, run: StreamRun, handler, name: str) -> None:
+    query = (stream.writeStream.queryName(f"{name}-{run.root.rsplit('/', 1)[-1]}").outputMode("update")
+             .foreachBatch(handler).option("checkpointLocation", run.checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def schemas_struct() -> StructType:
     return StructType.fromDDL(schemas.LANDED_DOCS)
 
 
+def _document_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+    return batch.select("path", "entity", "anime_id", "landed_at", "doc")
+
+
 def stream_landing_current(spark: SparkSession, source: DataFrame, run: StreamRun,
                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Keep the newest row per landing path up to date as the landing area streams in;
-    returns the current rows whose newest landing is inside the live window."""
-    _run(source, run, _merge_current(run, "current", keep_valid_only=False, entity=None), "landing-current")
-    current = versioned.read_current(spark, run.table("current"), schema=schemas_struct())
+    """Keep the newest row per landing path up to date as the landing area streams in.
+
+    The newest row per path lives in the streaming state store; each micro-batch
+    appends only the paths it changed. The current table is the newest row per path
+    over those deltas; returned are the paths whose newest landing is live.
+    """
+    _run_update(_newest_per_path(source), run, _append_delta(run, "current", _document_rows), "landing-current")
+    current = landing.latest_per_path(read_deltas(spark, run.table("current"), schemas_struct()))
     return current.filter(landing.is_live(F.col("landed_at"), as_of))
 
 
@@ -110,32 +137,44 @@ def _episode_rows(docs: DataFrame) -> DataFrame:
         "anime_id", "episode_id", "title", "score", F.col("filler").alias("is_filler"))
 
 
-def _merge_episode_metrics(run: StreamRun):
-    update_docs = _merge_current(run, "documents", keep_valid_only=True, entity="episodes")
+_METRIC_COLUMNS = ("anime_id", "total_episodes", "scored_episodes", "avg_episode_score", "filler_count",
+                   "filler_pct", "best_episode_score", "best_episode_id", "best_episode_title")
+METRIC_DELTAS = ("anime_id BIGINT, total_episodes BIGINT, scored_episodes BIGINT, avg_episode_score DOUBLE, "
+                 "filler_count BIGINT, filler_pct DOUBLE, best_episode_score DOUBLE, best_episode_id BIGINT, "
+                 "best_episode_title STRING, batch_id BIGINT, retracted BOOLEAN")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        metrics_root = run.table("metrics")
-        if _committed(spark, metrics_root, batch_id):
-            return
-        update_docs(batch, batch_id)
-        docs = versioned.read_current(spark, run.table("documents"), schema=schemas_struct())
-        touched = batch.filter(F.col("entity") == "episodes").select("anime_id").distinct()
-        fresh = marts.episode_agg(_episode_rows(docs.join(touched, "anime_id", "left_semi")))
-        previous = versioned.read_current(spark, metrics_root, schema=fresh.schema)
-        kept = previous.join(touched, "anime_id", "left_anti")
-        versioned.publish(kept.unionByName(fresh), metrics_root, version=versioned.new_version_name(batch_id))
-    return handle
+
+def _metric_delta(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Fresh metrics of the titles whose newest valid document changed in this batch,
+    and a retraction for each such title whose new document lists no episode."""
+    changed = batch.select("anime_id").distinct()
+    fresh = marts.episode_agg(_episode_rows(batch))
+    retracted = changed.join(fresh.select("anime_id"), "anime_id", "left_anti")
+    rows = fresh.withColumn("retracted", F.lit(False)).unionByName(
+        retracted.select("anime_id", *[F.lit(None).cast(t).alias(c) for c, t in
+                                        zip(_METRIC_COLUMNS[1:], ("bigint", "bigint", "double", "bigint", "double",
+                                                                  "double", "bigint", "string"))],
+                         F.lit(True).alias("retracted")))
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(
+        *_METRIC_COLUMNS, "batch_id", "retracted")
 
 
 def stream_episode_agg(spark: SparkSession, source: DataFrame, run: StreamRun) -> DataFrame:
-    """Per-title episode metrics maintained as episode documents land: the newest valid
-    document of each path counts, and a title's metrics are replaced (retracted and
-    recomputed) whenever a newer document for it arrives."""
-    _run(source, run, _merge_episode_metrics(run), "episode-metrics")
-    docs_schema = marts.episode_agg(spark.createDataFrame(
-        [], "anime_id bigint, episode_id bigint, title string, score double, is_filler boolean")).schema
-    return versioned.read_current(spark, run.table("metrics"), schema=docs_schema)
+    """Per-title episode metrics maintained as episode documents land.
+
+    Invalid documents are dropped as they stream in; the newest valid document per path
+    is kept in the streaming state store, and each micro-batch appends metrics for the
+    titles it changed (or a retraction when the new document lists no episode). A
+    title's metrics are its latest delta; one landing path names one title.
+    """
+    valid = landing.with_problem(source.filter(F.col("entity") == "episodes"), "_problem") \
+        .filter(F.col("_problem").isNull()).drop("_problem")
+    _run_update(_newest_per_path(valid), run, _append_delta(run, "metrics", _metric_delta), "episode-metrics")
+    deltas = read_deltas(spark, run.table("metrics"), METRIC_DELTAS)
+    latest = deltas.groupBy("anime_id").agg(F.max_by(F.struct(*_METRIC_COLUMNS[1:], "retracted"), "batch_id")
+                                            .alias("m"))
+    return latest.filter(~F.col("m.retracted")).select(
+        "anime_id", *[F.col(f"m.{c}").alias(c) for c in _METRIC_COLUMNS[1:]])
 
 
 # --- request outcomes per endpoint and hour ---------------------------------------------------
