@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.labels import compact_count, fixed, month_year, or_missing
 from reelhouse.functions.numeric import score_cents
+from reelhouse.functions.ordering import with_positions_within
 from reelhouse.functions.tags import genre_set, studio_set
 from reelhouse.functions.text import display_title, series_key, synopsis_html
 from reelhouse.operators.marts import TITLE_BASE_SQL
@@ -371,3 +372,33 @@ WITH g AS (SELECT DISTINCT anime_id, total_users, score, unnest(
 SELECT genre, count(*)::BIGINT AS titles, sum(total_users)::BIGINT AS total_users, avg(score) AS mean_score
 FROM g GROUP BY genre
 """
+
+
+def episode_score_trend(episodes: DataFrame, window: int = 5) -> DataFrame:
+    """Per title, the rolling mean of the last ``window`` scored episodes in episode order.
+
+    Each (anime_id, episode_id) counts once, with its highest score; unscored episodes
+    are left out. Positions come from :func:`with_positions_within`, and the rolling
+    mean is computed by sending each score to the ``window`` positions it belongs to
+    and averaging per (title, position); a long-running title is spread over many
+    tasks instead of one ordered window.
+    """
+    scored = episodes.filter(F.col("score").isNotNull()).groupBy("anime_id", "episode_id") \
+        .agg(F.max("score").alias("score"))
+    placed = with_positions_within(scored, "anime_id", [F.col("episode_id")])
+    spread = placed.select("anime_id", "score", F.explode(
+        F.sequence(F.col("position"), F.col("position") + (window - 1))).alias("position"))
+    rolled = spread.groupBy("anime_id", "position").agg(
+        F.avg("score").alias("rolling_mean"), F.count(F.lit(1)).alias("window_size"))
+    return placed.join(rolled, ["anime_id", "position"]).select(
+        "anime_id", "position", "episode_id", "score", "rolling_mean", F.col("window_size").cast("int"))
+
+
+EPISODE_SCORE_TREND_SQL = """
+WITH s AS (SELECT anime_id, episode_id, max(score) AS score FROM episodes WHERE score IS NOT NULL
+           GROUP BY anime_id, episode_id)
+SELECT anime_id, row_number() OVER w AS position, episode_id, score,
+       avg(score) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS rolling_mean,
+       (count(*) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))::INTEGER AS window_size
+FROM s WINDOW w AS (PARTITION BY anime_id ORDER BY episode_id)
+"""

@@ -327,6 +327,10 @@ def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return insights.genre_popularity(title_base_of(spark, folder))
 
 
+def episode_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.episode_score_trend(staged_episodes(spark, folder), window=5)
+
+
 TITLE_DETAIL_REPORT_SQL = f"""
 WITH b AS ({marts.TITLE_BASE_SQL}),
 d AS ({insights.DISPLAY_FIELDS_SQL}),

@@ -142,3 +142,18 @@ def test_six_others_when_the_nearest_share_the_series(spark):
     cat = spark.createDataFrame(rows, "anime_id bigint, vector array<double>, anime_type string, series_key string")
     got = recommend.similar_titles(cat).filter("anime_id = 1").collect()
     assert len(got) == 6 and all(r.similar_id > 8 for r in got)
+
+
+def test_positions_within_a_hot_key_span_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions.ordering import with_positions_within
+    rows = [(1, i) for i in range(5000)] + [(k, i) for k in range(2, 40) for i in range(3)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    placed = with_positions_within(df, "k", [F.col("v")], partitions=16)
+    got = {}
+    for r in placed.collect():
+        got.setdefault(r.k, []).append((r.v, r.position))
+    for k, pairs in got.items():
+        pairs.sort()
+        assert [p for _, p in pairs] == list(range(1, len(pairs) + 1))

@@ -30,6 +30,7 @@ CASES = [
     ("studio_yearly_output", insights.STUDIO_YEARLY_OUTPUT_SQL),
     ("audience_score_distribution", insights.AUDIENCE_SCORE_DISTRIBUTION_SQL),
     ("genre_popularity", insights.GENRE_POPULARITY_SQL),
+    ("episode_score_trend", insights.EPISODE_SCORE_TREND_SQL),
     ("quality_report", quality.QUALITY_REPORT_SQL),
     ("title_detail_report", C.TITLE_DETAIL_REPORT_SQL),
 ]
