@@ -125,8 +125,11 @@ def ingest_status_report(spark: SparkSession, folder: str) -> DataFrame:
     seed = read_table(spark, folder, "title_seed")
     landed = read_table(spark, folder, "landed_docs")
     responses = read_table(spark, folder, "api_responses")
-    outcomes = {e: ingest.ingest_outcome(seed, landed, normalised_payloads(responses, e), e)
-                for e in schemas.ENTITIES}
+    pending = ingest.pending_keys_all(seed, landed)
+    outcomes = {}
+    for e in schemas.ENTITIES:
+        needed = responses.join(pending.filter(F.col("entity") == e).select("anime_id"), "anime_id", "left_semi")
+        outcomes[e] = ingest.ingest_outcome(seed, landed, normalised_payloads(needed, e), e)
     return ingest.status_counts(outcomes)
 
 
