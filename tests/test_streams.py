@@ -38,6 +38,18 @@ def finish(src, rest):
         os.rename(p, os.path.join(src, os.path.basename(p)))
 
 
+def test_streams_on_odd_rows(spark, odd):
+    run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
+    current = S.stream_landing_current(spark, S.table_stream(spark, odd, "landed_docs", schemas.LANDED_DOCS), run)
+    assert_same(current, duck(odd), S.STREAM_LANDING_CURRENT_SQL)
+    run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
+    counts = S.stream_response_counts(spark, S.table_stream(spark, odd, "api_responses", S.RESPONSES), run)
+    assert_same(counts, duck(odd), S.STREAM_RESPONSE_COUNTS_SQL)
+    run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
+    metrics = S.stream_episode_agg(spark, S.table_stream(spark, odd, "landed_docs", schemas.LANDED_DOCS), run)
+    assert rows_of_spark(metrics) == expected_episode_metrics(odd)
+
+
 def test_landing_current_over_a_restarted_stream(spark, sf001):
     src, rest = staged_source(sf001, "landed_docs", 6)
     run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
