@@ -63,10 +63,14 @@ def stage_characters(spark: SparkSession, folder: str) -> DataFrame:
 # --- marts ---------------------------------------------------------------------
 
 def build_episode_agg(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-title episode metrics, published as a full-refresh table and read back."""
+    """Per-title episode metrics, published as a full-refresh table with its declared
+    checks reported beside it, and read back."""
     agg = marts.episode_agg(staged_episodes(spark, folder))
-    path = versioned.publish(agg, work_dir(spark, "episode_agg"))
-    return spark.read.parquet(path)
+    root = work_dir(spark, "episode_agg")
+    path = versioned.publish(agg, f"{root}/table")
+    stored = spark.read.schema(agg.schema).parquet(path)
+    versioned.publish(quality.run_checks(stored, "int_episode_agg", quality.EPISODE_AGG_CHECKS), f"{root}/checks")
+    return stored
 
 
 def build_title_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +78,14 @@ def build_title_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_mart_anime(spark: SparkSession, folder: str) -> DataFrame:
-    """The title mart, published partitioned by airing year and read back."""
+    """The title mart, published partitioned by airing year (clustered by primary genre),
+    with its declared checks reported beside it, and read back."""
     mart = marts.mart_anime(title_base_of(spark, folder))
-    path = versioned.publish(marts.layout_mart_anime(mart), work_dir(spark, "mart_anime"),
-                             partition_by=["airing_year"])
-    return spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
+    root = work_dir(spark, "mart_anime")
+    path = versioned.publish(marts.layout_mart_anime(mart), f"{root}/table", partition_by=["airing_year"])
+    stored = spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
+    versioned.publish(quality.run_checks(stored, "mart_anime", quality.MART_ANIME_CHECKS), f"{root}/checks")
+    return stored
 
 
 def build_mart_episodes(spark: SparkSession, folder: str) -> DataFrame:
