@@ -88,12 +88,21 @@ def build_mart_anime(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def _published(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    path = versioned.publish(df, work_dir(spark, label))
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def build_mart_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.mart_episodes(staged_episodes(spark, folder), staged_descriptions(spark, folder))
+    """The episode mart, published as a new version (a full replacement) and read back."""
+    mart = marts.mart_episodes(staged_episodes(spark, folder), staged_descriptions(spark, folder))
+    return _published(spark, mart, "mart_episodes")
 
 
 def build_mart_characters(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.mart_characters(staged_characters(spark, folder), staged_descriptions(spark, folder))
+    """The character mart, published as a new version (a full replacement) and read back."""
+    mart = marts.mart_characters(staged_characters(spark, folder), staged_descriptions(spark, folder))
+    return _published(spark, mart, "mart_characters")
 
 
 # --- listings and rankings -------------------------------------------------------
