@@ -260,13 +260,15 @@ def check_statistics_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared checks of the episode aggregate and the three marts."""
+    """The declared checks of the episode aggregate and the three marts, written as a
+    report table; failed checks are reported, never a reason to stop."""
     desc = staged_descriptions(spark, folder)
     eps = staged_episodes(spark, folder)
     agg = marts.episode_agg(eps)
     base = marts.title_base(desc, staged_statistics(spark, folder), agg)
-    return quality.quality_report(agg, marts.mart_anime(base), marts.mart_episodes(eps, desc),
-                                  marts.mart_characters(staged_characters(spark, folder), desc))
+    report = quality.quality_report(agg, marts.mart_anime(base), marts.mart_episodes(eps, desc),
+                                    marts.mart_characters(staged_characters(spark, folder), desc))
+    return _published(spark, report, "quality_report")
 
 
 # --- recommendations and franchises -------------------------------------------------------
