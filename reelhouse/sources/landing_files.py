@@ -24,3 +24,19 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(F.col("_file"), r"([^/]+)/anime_\d+\.json$", 1).alias("entity"),
         F.regexp_extract(F.col("_file"), r"anime_(\d+)\.json$", 1).cast("bigint").alias("anime_id"),
         "landed_at", "doc")
+
+
+def read_json_documents(spark: SparkSession, path: str, schema: str | None = None, layout: str = "file",
+                        strict: bool = True) -> DataFrame:
+    """Flat JSON documents under ``path`` with a declared schema (or an inferred one,
+    which costs an extra pass and cannot type a field that is always null).
+
+    ``layout="file"`` reads one document per file, single-line or pretty-printed;
+    ``layout="lines"`` reads JSON Lines, one document per line. ``strict`` fails the
+    read on a malformed document instead of yielding nulls.
+    """
+    reader = spark.read.option("multiLine", "true" if layout == "file" else "false")
+    reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

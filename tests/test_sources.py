@@ -26,3 +26,19 @@ def test_seed_csv_with_quotes_commas_and_crlf(spark):
         f.write(b'anime_id,title,title_english\r\n1,"Fate, Zero","The ""Best"""\r\n2,"Two\nLines",\r\n3,Plain, \r\n')
     rows = {r.anime_id: (r.title, r.title_english) for r in read_seed_csv(spark, path).collect()}
     assert rows == {1: ("Fate, Zero", 'The "Best"'), 2: ("Two\nLines", None), 3: ("Plain", " ")}
+
+
+def test_json_documents_in_both_layouts(spark):
+    from reelhouse import schemas
+    from reelhouse.sources.landing_files import read_json_documents
+    root = tempfile.mkdtemp(prefix="run-")
+    with open(f"{root}/anime_1.json", "w", encoding="utf-8") as f:
+        f.write('{\n  "anime_id": 1,\n  "watching": 5,\n  "score_3_pct": 2.5\n}\n')
+    with open(f"{root}/anime_2.json", "w", encoding="utf-8") as f:
+        f.write('{"anime_id": 2, "total": 9}')
+    rows = {r.anime_id: r for r in read_json_documents(spark, root, schemas.RAW_STATISTICS).collect()}
+    assert rows[1].watching == 5 and rows[1].score_3_pct == 2.5 and rows[2].total == 9
+    lines = tempfile.mkdtemp(prefix="run-")
+    with open(f"{lines}/part.json", "w", encoding="utf-8") as f:
+        f.write('{"anime_id": 3}\n{"anime_id": 4}\n')
+    assert read_json_documents(spark, lines, schemas.RAW_STATISTICS, layout="lines").count() == 2
