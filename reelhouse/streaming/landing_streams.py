@@ -8,13 +8,15 @@ and ``foreachBatch`` appends those rows as a delta version named after the
 batch id. A batch replayed after a stop finds its delta already committed
 and is skipped, so rows are neither lost nor applied twice, and each batch
 writes in proportion to what it changed, not to the size of the table.
-Readers take the newest delta per key. Request counts are kept as per-batch
-partial counts in the same way.
+Readers take the newest delta per key; every ``COMPACT_EVERY`` batches the
+deltas are folded into a base version, so reads cost the current table plus
+recent changes. Request counts are kept as per-batch partial counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,24 +81,41 @@ def _newest_per_path(rows: DataFrame) -> DataFrame:
     return rows.groupBy("path").agg(newest.alias("r")).select("path", "r.entity", "r.anime_id", "r.landed_at", "r.doc")
 
 
-def _append_delta(run: StreamRun, table: str, shape):
+COMPACT_EVERY = 50  # batches between compacted base versions of a keyed delta table
+
+
+def _batch_of(version: str) -> int:
+    return int(version[1:13])
+
+
+def _append_delta(run: StreamRun, table: str, shape, compact=None):
     """foreachBatch handler writing each batch's changed rows as a delta version named by
-    the batch id; a replayed batch whose delta is already committed is skipped."""
+    the batch id; a replayed batch whose delta is already committed is skipped. Every
+    ``COMPACT_EVERY`` batches, ``compact`` folds the base and the deltas into a new base."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         root = run.table(table)
         if _committed(spark, root, batch_id):
             return
         versioned.publish(shape(batch, batch_id), root, version=versioned.new_version_name(batch_id))
+        if compact is not None and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            name = f"v{batch_id:012d}-base-{uuid.uuid4().hex[:8]}"
+            versioned.publish(compact(read_deltas(spark, root, None)), root, version=name)
     return handle
 
 
-def read_deltas(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Every committed delta version of a table (each batch once)."""
-    paths = [f"{root}/{v}" for v in versioned.committed_versions(spark, root)]
-    if not paths:
+def read_deltas(spark: SparkSession, root: str, schema: StructType | str | None) -> DataFrame:
+    """The newest compacted base of a delta table (if any) and every committed delta after it."""
+    names = versioned.committed_versions(spark, root)
+    bases = [v for v in names if "-base-" in v]
+    start = _batch_of(bases[-1]) if bases else -1
+    chosen = ([bases[-1]] if bases else []) + [v for v in names if "-base-" not in v and _batch_of(v) > start]
+    if not chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*[f"{root}/{v}" for v in chosen])
 
 
 def _run_update(stream: DataFrame, run: StreamRun, handler, name: str) -> None:
@@ -122,7 +141,8 @@ def stream_landing_current(spark: SparkSession, source: DataFrame, run: StreamRu
     appends only the paths it changed. The current table is the newest row per path
     over those deltas; returned are the paths whose newest landing is live.
     """
-    _run_update(_newest_per_path(source), run, _append_delta(run, "current", _document_rows), "landing-current")
+    _run_update(_newest_per_path(source), run,
+                _append_delta(run, "current", _document_rows, compact=landing.latest_per_path), "landing-current")
     current = landing.latest_per_path(read_deltas(spark, run.table("current"), schemas_struct()))
     return current.filter(landing.is_live(F.col("landed_at"), as_of))
 
@@ -169,12 +189,18 @@ def stream_episode_agg(spark: SparkSession, source: DataFrame, run: StreamRun) -
     """
     valid = landing.with_problem(source.filter(F.col("entity") == "episodes"), "_problem") \
         .filter(F.col("_problem").isNull()).drop("_problem")
-    _run_update(_newest_per_path(valid), run, _append_delta(run, "metrics", _metric_delta), "episode-metrics")
-    deltas = read_deltas(spark, run.table("metrics"), METRIC_DELTAS)
-    latest = deltas.groupBy("anime_id").agg(F.max_by(F.struct(*_METRIC_COLUMNS[1:], "retracted"), "batch_id")
-                                            .alias("m"))
-    return latest.filter(~F.col("m.retracted")).select(
-        "anime_id", *[F.col(f"m.{c}").alias(c) for c in _METRIC_COLUMNS[1:]])
+    _run_update(_newest_per_path(valid), run,
+                _append_delta(run, "metrics", _metric_delta, compact=_latest_metrics), "episode-metrics")
+    latest = _latest_metrics(read_deltas(spark, run.table("metrics"), METRIC_DELTAS))
+    return latest.filter(~F.col("retracted")).select(*_METRIC_COLUMNS)
+
+
+def _latest_metrics(deltas: DataFrame) -> DataFrame:
+    """Newest delta per title (retractions included), in the delta table's shape."""
+    latest = deltas.groupBy("anime_id").agg(F.max_by(F.struct(*_METRIC_COLUMNS[1:], "batch_id", "retracted"),
+                                                     "batch_id").alias("m"))
+    return latest.select("anime_id", *[F.col(f"m.{c}").alias(c) for c in (*_METRIC_COLUMNS[1:], "batch_id",
+                                                                          "retracted")])
 
 
 # --- request outcomes per endpoint and hour ---------------------------------------------------

@@ -106,3 +106,18 @@ def test_episode_metrics_stream_matches_brute_force(spark, sf001):
     finish(src, rest)
     result = S.stream_episode_agg(spark, S.table_stream(spark, src, "landed_docs", schemas.LANDED_DOCS, 1), run)
     assert rows_of_spark(result) == expected_episode_metrics(sf001)
+
+
+def test_compacted_deltas_give_the_same_answer(spark, sf001, monkeypatch):
+    from reelhouse.sources import versioned
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    src = tempfile.mkdtemp(prefix="run-")
+    split_table(sf001, "landed_docs", 8, src)
+    run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
+    current = S.stream_landing_current(spark, S.table_stream(spark, src, "landed_docs", schemas.LANDED_DOCS, 1), run)
+    assert any("-base-" in v for v in versioned.committed_versions(spark, run.table("current")))
+    assert_same(current, duck(sf001), S.STREAM_LANDING_CURRENT_SQL)
+    run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
+    metrics = S.stream_episode_agg(spark, S.table_stream(spark, src, "landed_docs", schemas.LANDED_DOCS, 1), run)
+    assert any("-base-" in v for v in versioned.committed_versions(spark, run.table("metrics")))
+    assert rows_of_spark(metrics) == expected_episode_metrics(sf001)
