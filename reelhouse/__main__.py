@@ -1,10 +1,11 @@
 """Command line for the scheduled jobs.
 
-    python -m reelhouse daily-build --landing PATH --warehouse PATH [--as-of ISO]
+    python -m reelhouse daily-build --landing PATH [PATH ...] --warehouse PATH [--as-of ISO]
     python -m reelhouse ingest --tables FOLDER --landing-append PATH [--entity E ...] [--as-of ISO]
     python -m reelhouse export-snapshot --tables FOLDER --warehouse PATH --snapshot PATH
 
-``--landing`` is a Parquet landing table (path, entity, anime_id, landed_at, doc);
+``--landing`` names the Parquet landing tables (path, entity, anime_id, landed_at, doc)
+that together form the landing area, e.g. the stored table and the append folder;
 ``--tables`` a folder with one Parquet table per name. Each command prints a
 short JSON summary; the tables themselves are published under the given paths.
 """
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelhouse")
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("daily-build", help="landing area to published marts and quality report")
-    build.add_argument("--landing", required=True)
+    build.add_argument("--landing", required=True, nargs="+")
     build.add_argument("--warehouse", required=True)
     build.add_argument("--as-of")
     run = sub.add_parser("ingest", help="classify seed titles and land new documents")
@@ -49,8 +50,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session("reelhouse-" + args.command)
     if args.command == "daily-build":
-        result = jobs.daily_build(spark, spark.read.schema(schemas.LANDED_DOCS).parquet(args.landing),
-                                  args.warehouse, _as_of(args.as_of))
+        landed = spark.read.schema(schemas.LANDED_DOCS).parquet(*args.landing)
+        result = jobs.daily_build(spark, landed, args.warehouse, _as_of(args.as_of))
         failed = [f"{r.target}.{r.column}:{r.check}" for r in result.quality_report.filter("NOT passed").collect()]
         print(json.dumps({"mart_anime_rows": result.mart_anime.count(), "failed_checks": failed,
                           "quarantined": result.quarantine.count()}))
