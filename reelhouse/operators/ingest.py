@@ -210,11 +210,14 @@ def pending_keys_all(seed: DataFrame, landed: DataFrame, entities: tuple[str, ..
 
 
 def ingest_outcome(seed: DataFrame, landed: DataFrame, uploadable: DataFrame, entity: str,
-                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                   as_of: dt.datetime = DEFAULT_AS_OF, pending: DataFrame | None = None) -> DataFrame:
     """Per distinct seed id: 'skipped' (a live document exists), 'uploaded' (the
-    normalised payload ``uploadable`` has the id) or 'failed'."""
+    normalised payload ``uploadable`` has the id) or 'failed'. ``pending`` (ids without a
+    live document) is computed from ``landed`` unless the caller already has it."""
     ids = seed.select("anime_id").distinct()
-    pending = pending_keys(seed, landed, entity, as_of).select("anime_id", F.lit(True).alias("_pending"))
+    if pending is None:
+        pending = pending_keys(seed, landed, entity, as_of)
+    pending = pending.select("anime_id", F.lit(True).alias("_pending"))
     ok = uploadable.select("anime_id").distinct().withColumn("_ok", F.lit(True))
     joined = ids.join(pending, "anime_id", "left").join(ok, "anime_id", "left")
     status = (F.when(F.col("_pending").isNull(), F.lit("skipped"))

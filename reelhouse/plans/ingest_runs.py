@@ -80,7 +80,7 @@ def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, response
     pending = ingest.pending_keys(seed, landed, entity, as_of).select("anime_id")
     needed = responses.join(pending, "anime_id", "left_semi")
     payloads = normalised_payloads(needed, entity).checkpoint(eager=True)
-    outcome = ingest.ingest_outcome(seed, landed, payloads, entity, as_of)
+    outcome = ingest.ingest_outcome(seed, landed, payloads, entity, as_of, pending=pending)
     if entity == "episodes":
         extra = payloads.select("anime_id", "truncated", "episode_count")
         outcome = outcome.join(extra, "anime_id", "left").select(
@@ -128,8 +128,9 @@ def ingest_status_report(spark: SparkSession, folder: str) -> DataFrame:
     pending = ingest.pending_keys_all(seed, landed)
     outcomes = {}
     for e in schemas.ENTITIES:
-        needed = responses.join(pending.filter(F.col("entity") == e).select("anime_id"), "anime_id", "left_semi")
-        outcomes[e] = ingest.ingest_outcome(seed, landed, normalised_payloads(needed, e), e)
+        mine = pending.filter(F.col("entity") == e).select("anime_id")
+        needed = responses.join(mine, "anime_id", "left_semi")
+        outcomes[e] = ingest.ingest_outcome(seed, landed, normalised_payloads(needed, e), e, pending=mine)
     return ingest.status_counts(outcomes)
 
 
