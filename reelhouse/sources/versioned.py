@@ -35,6 +35,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark_committed(spark: SparkSession, version_path: str) -> None:
+    """Commit a version assembled from several writes (e.g. a snapshot of several tables)
+    by creating its ``_SUCCESS`` marker last."""
+    fs, hpath = _fs(spark, version_path.rstrip("/") + "/_SUCCESS")
+    fs.create(hpath, False).close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the committed versions under ``root``, oldest first."""
     fs, hroot = _fs(spark, root)

@@ -37,7 +37,13 @@ def test_export_snapshot_counts_and_round_trip(spark, sf001):
     built = jobs.build_marts(spark, read_table(spark, sf001, "title_descriptions"),
                              read_table(spark, sf001, "title_statistics"), read_table(spark, sf001, "episodes"),
                              read_table(spark, sf001, "title_characters"), tempfile.mkdtemp(prefix="run-") + "/wh")
-    counts = {r.mart: r.rows for r in jobs.export_mart_snapshot(spark, sf001).collect()}
+    snap = tempfile.mkdtemp(prefix="run-") + "/snap"
+    counts = {r.mart: r.rows for r in jobs.export_snapshot(
+        spark, {"mart_anime": built.mart_anime, "mart_episodes": built.mart_episodes,
+                "mart_characters": built.mart_characters}, snap).collect()}
+    current = versioned.current_version(spark, snap)
+    assert current is not None
+    assert rows_of_spark(spark.read.parquet(f"{current}/mart_episodes")) == rows_of_spark(built.mart_episodes)
     assert counts == {"mart_anime": built.mart_anime.count(), "mart_episodes": built.mart_episodes.count(),
                       "mart_characters": built.mart_characters.count()}
 
