@@ -12,7 +12,7 @@ No pairs of titles are ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
@@ -40,3 +40,31 @@ def franchise_components(descriptions: DataFrame, characters: DataFrame, max_rou
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("anime_id", F.col("label").alias("component_id"), "component_size")
+
+
+def character_reach(characters: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Characters ranked by the number of distinct titles listing them, the links that
+    tie a franchise together; the name shown is the smallest one recorded, and the
+    titles counted include undescribed ones. ``described_titles`` counts only titles
+    with a description. Ties share a rank."""
+    pairs = characters.select("character_id", "anime_id", "name").groupBy("character_id", "anime_id") \
+        .agg(F.min("name").alias("name"))
+    described = descriptions.select("anime_id").distinct().withColumn("_described", F.lit(1))
+    per = pairs.join(described, "anime_id", "left").groupBy("character_id").agg(
+        F.min("name").alias("name"), F.count(F.lit(1)).alias("titles"),
+        F.count("_described").alias("described_titles"))
+    shared = per.filter(F.col("titles") > 1)
+    # rank = 1 + characters with more titles, from a histogram with one row per distinct count
+    histogram = shared.groupBy("titles").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.col("titles").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = histogram.select("titles", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return shared.join(ranks, "titles").select("character_id", "name", "titles", "described_titles", "rank")
+
+
+CHARACTER_REACH_SQL = """
+WITH p AS (SELECT character_id, anime_id, min(name) AS name FROM title_characters GROUP BY ALL),
+per AS (SELECT character_id, min(name) AS name, count(*)::BIGINT AS titles,
+               count(*) FILTER (WHERE anime_id IN (SELECT anime_id FROM title_descriptions))::BIGINT AS described_titles
+        FROM p GROUP BY character_id)
+SELECT *, (rank() OVER (ORDER BY titles DESC))::INTEGER AS rank FROM per WHERE titles > 1
+"""

@@ -345,6 +345,10 @@ def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return insights.genre_popularity(title_base_of(spark, folder))
 
 
+def character_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return franchise.character_reach(staged_characters(spark, folder), staged_descriptions(spark, folder))
+
+
 def episode_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     return insights.episode_score_trend(staged_episodes(spark, folder), window=5)
 

@@ -93,7 +93,7 @@ def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, response
     uploaded = stored.filter(F.col("status") == "uploaded").select("anime_id")
     docs = ingest.documents_to_land(entity, payloads.join(uploaded, "anime_id", "left_semi"), as_of)
     area.append(docs)
-    counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("keys"))
+    counts = ingest.status_counts({entity: stored}).select("status", "keys")
     return IngestResult(stored, counts, stored.filter(F.col("status") == "failed").select("anime_id"), outcome_path)
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from reelhouse.operators import facets, insights, quality, rankings
+from reelhouse.operators import facets, franchise, insights, quality, rankings
 from reelhouse.plans import catalogue as C
 
 from tests.duck_compare import assert_same, duck
@@ -31,6 +31,7 @@ CASES = [
     ("audience_score_distribution", insights.AUDIENCE_SCORE_DISTRIBUTION_SQL),
     ("genre_popularity", insights.GENRE_POPULARITY_SQL),
     ("episode_score_trend", insights.EPISODE_SCORE_TREND_SQL),
+    ("character_reach", franchise.CHARACTER_REACH_SQL),
     ("quality_report", quality.QUALITY_REPORT_SQL),
     ("title_detail_report", C.TITLE_DETAIL_REPORT_SQL),
 ]
