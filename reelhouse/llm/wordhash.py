@@ -18,6 +18,8 @@ PLAIN_WORDS = bytes(
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
+#: Bytes that are hashed at once; a longer word is hashed whole.
+_PART = 1 << 18
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -61,7 +63,13 @@ class Words:
         self.ends = np.concatenate((breaks, [len(raw)]))
         self.line = np.concatenate(([0], np.cumsum(raw[breaks] == 10)))
         self.first_word = np.searchsorted(self.line, np.arange(self.line[-1] + 1))
-        self.hashes = run_hashes(_SYMBOLS[raw], self.starts, self.ends)
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        at = 0
+        while at < len(self.starts):  # in parts, since the sums need 8 bytes and more for each byte
+            begin = self.starts[at]
+            to = max(at + 1, int(np.searchsorted(self.ends, begin + _PART, "right")))
+            self.hashes[at:to] = run_hashes(_SYMBOLS[raw[begin:self.ends[to - 1]]], self.starts[at:to] - begin, self.ends[at:to] - begin)
+            at = to
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all runs of ``length`` words inside one line."""
