@@ -11,7 +11,7 @@ Sizes and skew:
 * A string that stands several times in one portion of the input is settled there
   and goes to its bucket once, so that a group of copies, however large, sends one
   string per portion and not one per copy.
-* A first pass counts strings per range of minimisers. Windows of ranges that hold
+* A first pass counts strings per class of minimisers. Windows of classes that hold
   more than a bucket should are dealt by their own hash instead.
 * The number of buckets follows the size of the texts.
 """
@@ -32,7 +32,7 @@ from reelhouse.session import ensure_workers_can_import
 GRAM = 4
 #: Bytes of text per bucket, before overlaps.
 BUCKET_BYTES = 3 << 20
-#: Strings a range of minimisers may hold before its windows are dealt one by one.
+#: Strings a class of minimisers may hold before its windows are dealt one by one.
 CROWDED = 20_000
 
 _SPAN = np.dtype([("doc", "<i8"), ("text", "<i8"), ("first", "<i4"), ("last", "<i4")])
@@ -63,21 +63,21 @@ def _strings(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return at[first], at[last], smallest[first]
 
 
-def _load(batches: Iterator[pa.RecordBatch], window: int, ranges_log2: int) -> Iterator[pa.RecordBatch]:
-    """Distinct strings of each portion, counted per range of minimisers."""
+def _load(batches: Iterator[pa.RecordBatch], window: int, classes: int) -> Iterator[pa.RecordBatch]:
+    """Distinct strings of each portion, counted per class of minimisers."""
     for _, words in _portions(batches, window):
         first, last, smallest = _strings(words, window)
         _, kept = np.unique(run_hashes(words.hashes, first, last + window), return_index=True)
-        ranges, count = np.unique(smallest[kept] >> np.uint64(64 - ranges_log2), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), pa.array(count)], ["range", "n"])
+        found, count = np.unique(smallest[kept] % np.uint64(classes), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(count)], ["class", "n"])
 
 
-def _deal(batches: Iterator[pa.RecordBatch], window: int, ranges_log2: int, crowded: np.ndarray,
+def _deal(batches: Iterator[pa.RecordBatch], window: int, classes: int, crowded: np.ndarray,
           buckets: int) -> Iterator[pa.RecordBatch]:
     """Strings packed per bucket, and the spans that this portion settles itself."""
     for ids, words in _portions(batches, window):
         first, last, smallest = _strings(words, window)
-        split = np.isin((smallest >> np.uint64(64 - ranges_log2)).astype(np.int64), crowded)
+        split = np.isin((smallest % np.uint64(classes)).astype(np.int64), crowded)
         if split.any():
             sizes = (last - first + 1)[split]
             single = np.repeat(first[split], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -178,13 +178,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .select("id", F.coalesce("id", F.lit(-2**63)).alias("doc"), F.xxhash64("text").alias("key"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    ranges_log2 = min(40, (16 * buckets).bit_length() + 4)
+    classes = 500 * buckets
     keyed = rows.select("doc", "key", "text")
-    load = keyed.mapInArrow(lambda batches: _load(batches, window, ranges_log2), "range long, n long")
+    load = keyed.mapInArrow(lambda batches: _load(batches, window, classes), "class long, n long")
     # at most one row for each CROWDED strings of the collection
-    crowded = np.array([r[0] for r in load.groupBy("range").agg(F.sum("n").alias("n"))
-                       .filter(F.col("n") > CROWDED).select("range").collect()], np.int64)
-    packed = keyed.mapInArrow(lambda batches: _deal(batches, window, ranges_log2, crowded, buckets),
+    crowded = np.array([r[0] for r in load.groupBy("class").agg(F.sum("n").alias("n"))
+                       .filter(F.col("n") > CROWDED).select("class").collect()], np.int64)
+    packed = keyed.mapInArrow(lambda batches: _deal(batches, window, classes, crowded, buckets),
                               "bucket long, strings binary, size long, owners binary, settled binary")
     spans = packed.groupBy("bucket").applyInArrow(lambda table: _count(table, window), _SPANS_SCHEMA)
     of_text = spans.groupBy("doc", F.col("text").alias("key")) \
