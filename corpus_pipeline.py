@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontaminate import mark_contamination
+from reelhouse.llm.jaccard_join import near_duplicates
 from reelhouse.llm.line_dedup import drop_shared_lines
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.queries import select_good
@@ -30,6 +31,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         .withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*COLUMNS)
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near-duplicates, the one with the smallest id."""
+    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi") \
+        .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(*COLUMNS)
+
+
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten consecutive words with a benchmark item."""
     return mark_contamination(docs, read_table(spark, sf_dir, "benchmark")).filter(F.col("n_hit") == 0).select(*COLUMNS)
@@ -43,6 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality", keep_good),
     ("lines", drop_lines),
+    ("copies", keep_one_of_each),
     ("benchmark", drop_test_items),
     ("mix", mix),
 ]

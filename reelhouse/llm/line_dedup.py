@@ -126,7 +126,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     held = own.mapInArrow(suspects, "doc long, line binary").distinct().checkpoint(eager=True)
     shared = held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("doc").alias("keeper")) \
-        .filter(F.col("n") >= min_docs).select("line", "keeper")
+        .filter(F.col("n") >= min_docs).select("line", "keeper") \
+        .checkpoint(eager=True)  # stored, so that the join below has its own shuffle, in which a frequent line can be split
     drops = held.join(shared, "line").filter(F.col("doc") != F.col("keeper")) \
         .groupBy("doc").agg(F.collect_list("line").alias("__drop"))
 

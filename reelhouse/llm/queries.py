@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontaminate import mark_contamination
+from reelhouse.llm.jaccard_join import near_duplicates
 from reelhouse.llm.license_scan import scan_licenses
 from reelhouse.llm.line_dedup import drop_shared_lines
 from reelhouse.llm.mixing import mix_sources
+from reelhouse.llm.neighbours import nearest_neighbours
 from reelhouse.llm.quality import fit_quality, grade
 from reelhouse.llm.substring_dedup import remove_repeated_passages
 from reelhouse.llm.token_counts import token_count
@@ -93,3 +95,14 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return select_good(spark, read_table(spark, sf_dir, "documents"), sf_dir) \
         .select("doc_id", F.col("quality.expected").alias("expected_grade"), F.col("quality.top").alias("p_good"),
                 (F.col("quality.top") >= 0.5).alias("keep"))
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0) \
+        .select("query_id", "rank", "vec_id", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many others it is linked to."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))

@@ -64,3 +64,31 @@ def contamination(rows, items, window=10):
                     found |= wanted[key]
         out.append((doc, len(w), len(hit), sorted(str(x) for x in found if x is not None)))
     return out
+
+
+def near_duplicates(rows, size=5, threshold=0.8):
+    """[(doc_id, class_id, n_links)] by comparing all pairs; ids are distinct."""
+    sets = []
+    for _, text in rows:
+        w = plain_words(text)
+        sets.append({tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
+    holders = defaultdict(set)
+    for k, s in enumerate(sets):
+        for gram in s:
+            holders[gram].add(k)
+    near = [set() for _ in rows]
+    for k, s in enumerate(sets):
+        common = Counter(o for gram in s for o in holders[gram] if o > k)
+        for o, n in common.items():
+            if n >= threshold * (len(s) + len(sets[o]) - n) - 1e-9:
+                near[k].add(o)
+                near[o].add(k)
+    label = {}
+    for k in sorted(range(len(rows)), key=lambda k: rows[k][0]):
+        todo = [] if k in label else [k]
+        while todo:
+            x = todo.pop()
+            if x not in label:
+                label[x] = rows[k][0]
+                todo += near[x]
+    return [(rows[k][0], label[k], len(near[k])) for k in range(len(rows))]
