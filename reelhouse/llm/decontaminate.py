@@ -112,10 +112,11 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     marked = marked.withColumn("__hits", F.filter(F.concat(*parts), lambda h: F.exists(
         "__windows", lambda w: w["window"] == h["window"]))).drop(*parts)
     listed = F.filter("__windows", lambda w: F.exists("__hits", lambda h: h["window"] == w["window"]))
-    return marked.select(
-        *kept, F.col("__n").alias("n_words"),
-        F.size(F.array_distinct(F.flatten(F.transform(
-            F.coalesce("__hits", F.array()), lambda h: F.sequence(h["at"], h["at"] + F.size(h["window"]) - 1)))))
-        .cast("long").alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(listed, lambda w: w["items"])))),
-                   F.array().cast("array<string>")).alias("items"))
+    n_hit = F.size(F.array_distinct(F.flatten(F.transform(
+        F.coalesce("__hits", F.array()), lambda h: F.sequence(h["at"], h["at"] + F.size(h["window"]) - 1))))).cast("long")
+    names = F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform(listed, lambda w: w["items"])))),
+                       F.array().cast("array<string>"))
+    # as the output of explode_outer, the results can be filtered without being computed again for it
+    result = F.struct(F.col("__n").alias("n_words"), n_hit.alias("n_hit"), names.alias("items"))
+    return marked.select(*kept, F.explode_outer(F.array(result)).alias("__result")) \
+        .select(*kept, "__result.n_words", "__result.n_hit", "__result.items")
