@@ -1,13 +1,7 @@
 """Franchises as connected components of titles linked by shared main characters.
 
-Titles and characters form a bipartite graph. Every title starts with its own
-id as label; each round, a character takes the smallest label of its titles
-and a title the smallest label of its characters. Labels only decrease, so
-the sum of labels strictly drops until the fixed point, where every title
-carries the smallest id of its component. A round is two aggregations with
-map-side combining (a character shared by thousands of titles is one partial
-minimum per task), and lineage is cut by a reliable checkpoint each round.
-No pairs of titles are ever formed.
+Titles and characters form a graph with one edge for each listed character, so no pairs
+of titles are ever formed, however many titles share a character.
 """
 
 from __future__ import annotations
@@ -15,31 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import checkpoint_root
+from reelhouse.operators.components import connected_components
 
 
-def franchise_components(descriptions: DataFrame, characters: DataFrame, max_rounds: int = 100) -> DataFrame:
+def franchise_components(descriptions: DataFrame, characters: DataFrame) -> DataFrame:
     """``(anime_id, component_id, component_size)`` for every title of either table;
     ``component_id`` is the smallest anime_id in the component."""
-    checkpoint_root(descriptions.sparkSession)
-    nodes = descriptions.select("anime_id").unionByName(characters.select("anime_id")).distinct()
-    edges = characters.select("anime_id", "character_id").distinct().checkpoint(eager=True)
-    labels = nodes.select("anime_id", F.col("anime_id").alias("label")).checkpoint(eager=True)
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        by_character = edges.join(labels, "anime_id").groupBy("character_id").agg(F.min("label").alias("clabel"))
-        offered = edges.join(by_character, "character_id").groupBy("anime_id").agg(F.min("clabel").alias("offer"))
-        labels = labels.join(offered, "anime_id", "left") \
-            .select("anime_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")) \
-            .checkpoint(eager=True)
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("anime_id", F.col("label").alias("component_id"), "component_size")
+    titles = descriptions.select("anime_id").unionByName(characters.select("anime_id")).distinct()
+    # characters take the negative numbers
+    edges = characters.select("anime_id", (-1 - F.col("character_id")).alias("character")).dropna()
+    found = connected_components(edges, "anime_id", "character").withColumnRenamed("node", "anime_id")
+    labels = titles.join(found, "anime_id", "left").withColumn("component", F.coalesce("component", "anime_id"))
+    sizes = labels.groupBy("component").agg(F.min("anime_id").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("anime_id", "component_id", "component_size")
 
 
 def character_reach(characters: DataFrame, descriptions: DataFrame) -> DataFrame:

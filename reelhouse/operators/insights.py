@@ -93,9 +93,8 @@ def score_histogram(episodes: DataFrame, descriptions: DataFrame, bins: int = 15
     shrinks a long-running title to at most one row per distinct score before any
     per-title work; the range, mean and bin edges then come from that table.
     """
-    scored = episodes.filter(F.col("score") > 0).join(episodic_titles(descriptions), "anime_id", "left_semi")
-    per_score = scored.groupBy("anime_id", score_cents(F.col("score")).alias("cents")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    per_score = episodes.filter(F.col("score") > 0).groupBy("anime_id", score_cents(F.col("score")).alias("cents")) \
+        .agg(F.count(F.lit(1)).alias("n")).join(episodic_titles(descriptions), "anime_id", "left_semi")
     stats = per_score.groupBy("anime_id").agg(
         F.min("cents").alias("lo"), F.max("cents").alias("hi"),
         F.sum(F.col("cents") * F.col("n")).alias("total"), F.sum("n").alias("count"))
@@ -149,14 +148,15 @@ def franchise_rollup(base: DataFrame) -> DataFrame:
 
 
 def orphan_children_report(descriptions: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
-    """Per child table, rows and distinct titles whose id has no description."""
+    """Per child table, rows and distinct titles whose id has no description. Rows are counted
+    per title before the join, so that a long-running title is one row there."""
     known = descriptions.select("anime_id").distinct()
     parts = []
     for name, child in children.items():
-        orphans = child.select("anime_id").join(known, "anime_id", "left_anti")
+        orphans = child.groupBy("anime_id").agg(F.count(F.lit(1)).alias("n")).join(known, "anime_id", "left_anti")
         parts.append(orphans.agg(F.lit(name).alias("child_table"),
-                                 F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct("anime_id").alias("orphan_titles")))
+                                 F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
+                                 F.count("anime_id").alias("orphan_titles")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -33,9 +33,8 @@ def as_of_literal(as_of: dt.datetime) -> Column:
 
 
 def is_live(landed_at: Column, as_of: dt.datetime = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> Column:
-    """as_of - days < landed_at <= as_of."""
-    end = as_of_literal(as_of)
-    return (landed_at > end - F.expr(f"INTERVAL {int(days)} DAYS")) & (landed_at <= end)
+    """as_of - days < landed_at <= as_of, a day being 24 hours in every session time zone."""
+    return (landed_at > as_of_literal(as_of - dt.timedelta(days=days))) & (landed_at <= as_of_literal(as_of))
 
 
 def live_landed_docs(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:

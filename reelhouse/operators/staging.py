@@ -21,6 +21,17 @@ def strict_cast(name: str, to: str) -> Column:
                   ).otherwise(out).cast(to)
 
 
+#: A date, a time and an offset from UTC, as ISO 8601 writes an instant.
+INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def strict_instant(name: str) -> Column:
+    """The instant that an ISO 8601 text names; raises where date, time or offset is missing."""
+    src = F.col(name)
+    return F.when(src.isNotNull() & ~src.rlike(INSTANT), F.raise_error(F.concat(F.lit(f"{name} is not an instant: "), src))) \
+        .otherwise(strict_cast(name, "timestamp")).cast("timestamp")
+
+
 def stage_descriptions(raw: DataFrame) -> DataFrame:
     """Raw descriptions with ``airing`` → ``is_airing``, ``popularity`` → ``popularity_rank``
     and the airing dates parsed from ISO-8601 text to instants."""
@@ -28,7 +39,7 @@ def stage_descriptions(raw: DataFrame) -> DataFrame:
     cols = []
     for name, typ in schemas.DESCRIPTION_FIELDS:
         if name in ("airing_start", "airing_end"):
-            cols.append(strict_cast(name, "timestamp").alias(name))
+            cols.append(strict_instant(name).alias(name))
         else:
             cols.append(F.col(name).cast(typ).alias(renamed.get(name, name)))
     return raw.select(*cols)

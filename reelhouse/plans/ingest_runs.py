@@ -275,7 +275,7 @@ def landing_freshness_report(spark: SparkSession, folder: str,
     live_stats = live.groupBy("entity").agg(F.count_distinct("path").alias("live_paths"),
                                             F.min("landed_at").alias("oldest_live"),
                                             F.max("landed_at").alias("newest_live"))
-    cutoff = landing.as_of_literal(as_of) - F.expr(f"INTERVAL {landing.RETENTION_DAYS} DAYS")
+    cutoff = landing.as_of_literal(as_of - dt.timedelta(days=landing.RETENTION_DAYS))
     per_path = landed.groupBy("entity", "path").agg(F.max("landed_at").alias("_last"))
     expired = per_path.filter(F.col("_last") <= cutoff).groupBy("entity").agg(F.count(F.lit(1)).alias("expired_paths"))
     current = landing.current_landed_docs(landed, as_of)

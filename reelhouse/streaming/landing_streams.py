@@ -35,12 +35,13 @@ RESPONSES = ("fetch_id BIGINT, anime_id BIGINT, endpoint STRING, page INT, reque
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """A stored table read as a file stream: every file under ``folder`` named
-    ``<name>.parquet`` or ``<name>-*.parquet`` (new files are picked up as they land)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A stored table read as a file stream: every ``<name>.parquet`` or ``<name>-*.parquet``
+    under ``folder``, be it one file or a folder of part files. New files are picked up as
+    they land."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _version_name(batch_id: int) -> str:

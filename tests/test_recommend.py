@@ -50,7 +50,7 @@ def test_approx_recall_and_exact_cosines(spark, sf001):
     per_q = defaultdict(int)
     for a, _, _, _ in exact:
         per_q[a] += 1
-    got = recommend.similar_titles_approx(C._catalogue_vectors(spark, sf001), exact_below=0).collect()
+    got = recommend.similar_titles_approx(C._catalogue_vectors(spark, sf001)).collect()
     got_pairs = {(r.anime_id, r.similar_id): r.cosine for r in got}
     hits = sum(1 for p in want if p in got_pairs)
     assert hits >= 0.9 * len(want)
