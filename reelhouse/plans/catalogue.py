@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, staging
+from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, staging, title_pages
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
 from reelhouse.session import work_dir
@@ -353,6 +353,35 @@ def episode_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     return insights.episode_score_trend(staged_episodes(spark, folder), window=5)
 
 
+# --- pages of the catalogue site -----------------------------------------------------------
+
+def catalogue_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue listing cut into pages. The stored table is sorted by page, so that a
+    filter on ``page`` reads little more than that page."""
+    pages = title_pages.catalogue_pages(catalog_listing(spark, folder))
+    return _published(spark, pages.repartitionByRange("page").sortWithinPartitions("position"), "catalogue_pages")
+
+
+def recommendation_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return title_pages.recommendation_cards(similar_titles(spark, folder), staged_descriptions(spark, folder))
+
+
+def title_drill_down(spark: SparkSession, folder: str) -> DataFrame:
+    """Characters and episodes of every title of the seed list."""
+    names = staged_descriptions(spark, folder)
+    return title_pages.title_drill_down(marts.mart_characters(staged_characters(spark, folder), names),
+                                        marts.mart_episodes(staged_episodes(spark, folder), names),
+                                        read_table(spark, folder, "title_seed"))
+
+
+def filler_skip_guide(spark: SparkSession, folder: str) -> DataFrame:
+    return title_pages.filler_skip_guide(staged_episodes(spark, folder))
+
+
+def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    return title_pages.title_history(read_table(spark, folder, "landed_docs"))
+
+
 TITLE_DETAIL_REPORT_SQL = f"""
 WITH b AS ({marts.TITLE_BASE_SQL}),
 d AS ({insights.DISPLAY_FIELDS_SQL}),

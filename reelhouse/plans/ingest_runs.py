@@ -21,6 +21,7 @@ from reelhouse.operators import ingest, landing
 from reelhouse.operators.landing import DEFAULT_AS_OF
 from reelhouse.session import checkpoint_root, work_dir
 from reelhouse.sources import versioned
+from reelhouse.sources.landing_files import read_landing_files
 from reelhouse.sources.tables import read_table
 
 
@@ -242,12 +243,29 @@ def _load(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     landed = read_table(spark, folder, "landed_docs").filter(F.col("entity") == entity)
     root = work_dir(spark, f"raw_{entity}")
     checked_path = versioned.publish(landing.checked_current_docs(landed), f"{root}/current_docs")
-    good, bad = landing.split_checked(spark.read.parquet(checked_path), entity)
+    return _store_raw(spark, spark.read.parquet(checked_path), entity, root)
+
+
+def _store_raw(spark: SparkSession, checked: DataFrame, entity: str, root: str) -> DataFrame:
+    """Publish the raw table and the quarantine list of one entity under ``root``."""
+    good, bad = landing.split_checked(checked, entity)
     versioned.publish(bad, f"{root}/quarantine")
     path = versioned.publish(landing.RAW_FROM_DOCS[entity](good), f"{root}/table")
     return spark.read.parquet(path)
 
 
+def load_landing_folder(spark: SparkSession, files: str, root: str) -> dict[str, DataFrame]:
+    """Load a folder of files ``<entity>/anime_<id>.json`` into the raw table of each entity.
+
+    Tables and quarantine lists are new versions under ``<root>/<entity>`` and replace the
+    earlier ones for readers. A bad file is quarantined with the reason and stops nothing.
+    Every file is read and checked once.
+    """
+    checked_path = versioned.publish(landing.with_problem(read_landing_files(spark, files)), f"{root}/documents")
+    checked = spark.read.parquet(checked_path)
+    return {entity: _store_raw(spark, checked, entity, f"{root}/{entity}") for entity in schemas.ENTITIES}
+
+
 def load_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "descriptions")
 
