@@ -2,8 +2,8 @@
 
 Each function reads the stored tables it needs from ``folder`` (one Parquet
 table per name) and returns the lazy result DataFrame. Functions whose job
-publishes a table write it under a fresh folder of the session's checkpoint
-root and return the table as read back from storage.
+publishes a table write it as a new version of that table, which has a fixed place
+for each ``folder``, and return it as read back from storage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from reelhouse import schemas
 from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, staging, title_pages
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
-from reelhouse.session import work_dir
+from reelhouse.session import table_root
 
 
 # --- staged inputs -----------------------------------------------------------
@@ -66,7 +66,7 @@ def build_episode_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Per-title episode metrics, published as a full-refresh table with its declared
     checks reported beside it, and read back."""
     agg = marts.episode_agg(staged_episodes(spark, folder))
-    root = work_dir(spark, "episode_agg")
+    root = table_root(spark, folder, "episode_agg")
     path = versioned.publish(agg, f"{root}/table")
     stored = spark.read.schema(agg.schema).parquet(path)
     versioned.publish(quality.run_checks(stored, "int_episode_agg", quality.EPISODE_AGG_CHECKS), f"{root}/checks")
@@ -81,28 +81,28 @@ def build_mart_anime(spark: SparkSession, folder: str) -> DataFrame:
     """The title mart, published partitioned by airing year (clustered by primary genre),
     with its declared checks reported beside it, and read back."""
     mart = marts.mart_anime(title_base_of(spark, folder))
-    root = work_dir(spark, "mart_anime")
+    root = table_root(spark, folder, "mart_anime")
     path = versioned.publish(marts.layout_mart_anime(mart), f"{root}/table", partition_by=["airing_year"])
     stored = spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
     versioned.publish(quality.run_checks(stored, "mart_anime", quality.MART_ANIME_CHECKS), f"{root}/checks")
     return stored
 
 
-def _published(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = versioned.publish(df, work_dir(spark, label))
+def _published(spark: SparkSession, folder: str, df: DataFrame, label: str) -> DataFrame:
+    path = versioned.publish(df, table_root(spark, folder, label))
     return spark.read.schema(df.schema).parquet(path)
 
 
 def build_mart_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The episode mart, published as a new version (a full replacement) and read back."""
     mart = marts.mart_episodes(staged_episodes(spark, folder), staged_descriptions(spark, folder))
-    return _published(spark, mart, "mart_episodes")
+    return _published(spark, folder, mart, "mart_episodes")
 
 
 def build_mart_characters(spark: SparkSession, folder: str) -> DataFrame:
     """The character mart, published as a new version (a full replacement) and read back."""
     mart = marts.mart_characters(staged_characters(spark, folder), staged_descriptions(spark, folder))
-    return _published(spark, mart, "mart_characters")
+    return _published(spark, folder, mart, "mart_characters")
 
 
 # --- listings and rankings -------------------------------------------------------
@@ -268,7 +268,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     base = marts.title_base(desc, staged_statistics(spark, folder), agg)
     report = quality.quality_report(agg, marts.mart_anime(base), marts.mart_episodes(eps, desc),
                                     marts.mart_characters(staged_characters(spark, folder), desc))
-    return _published(spark, report, "quality_report")
+    return _published(spark, folder, report, "quality_report")
 
 
 # --- recommendations and franchises -------------------------------------------------------
@@ -287,7 +287,7 @@ def embed_titles(spark: SparkSession, folder: str) -> DataFrame:
     Uses the built-in hashed encoder; pass a sentence encoder to
     :func:`reelhouse.operators.recommend.embed_text` to use a pretrained model."""
     vectors = recommend.embed_text(recommend.feature_text(title_base_of(spark, folder)))
-    path = versioned.publish(vectors, work_dir(spark, "title_vectors"))
+    path = versioned.publish(vectors, table_root(spark, folder, "title_vectors"))
     return spark.read.parquet(path)
 
 
@@ -359,7 +359,7 @@ def catalogue_page(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue listing cut into pages. The stored table is sorted by page, so that a
     filter on ``page`` reads little more than that page."""
     pages = title_pages.catalogue_pages(catalog_listing(spark, folder))
-    return _published(spark, pages.repartitionByRange("page").sortWithinPartitions("position"), "catalogue_pages")
+    return _published(spark, folder, pages.repartitionByRange("page").sortWithinPartitions("position"), "catalogue_pages")
 
 
 def recommendation_cards(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import ingest, landing
 from reelhouse.operators.landing import DEFAULT_AS_OF
-from reelhouse.session import checkpoint_root, work_dir
+from reelhouse.session import checkpoint_root, table_root, work_dir
 from reelhouse.sources import versioned
 from reelhouse.sources.landing_files import read_landing_files
 from reelhouse.sources.tables import read_table
@@ -73,7 +73,8 @@ class IngestResult:
 def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, responses: DataFrame, entity: str,
                as_of: dt.datetime = DEFAULT_AS_OF, run_root: str | None = None) -> IngestResult:
     """Classify every seed title for one entity, publish the outcome, then land the
-    documents of the uploaded keys, stamped ``landed_at = as_of``."""
+    documents of the uploaded keys, stamped ``landed_at = as_of``. The counts per status
+    and the failed keys are stored beside the outcome."""
     run_root = run_root or work_dir(spark, f"ingest-{entity}")
     checkpoint_root(spark)
     landed = area.read(spark)
@@ -94,8 +95,9 @@ def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, response
     uploaded = stored.filter(F.col("status") == "uploaded").select("anime_id")
     docs = ingest.documents_to_land(entity, payloads.join(uploaded, "anime_id", "left_semi"), as_of)
     area.append(docs)
-    counts = ingest.status_counts({entity: stored}).select("status", "keys")
-    return IngestResult(stored, counts, stored.filter(F.col("status") == "failed").select("anime_id"), outcome_path)
+    counts = versioned.publish(ingest.status_counts({entity: stored}).select("status", "keys"), f"{run_root}/counts")
+    failed = versioned.publish(stored.filter(F.col("status") == "failed").select("anime_id"), f"{run_root}/failed_keys")
+    return IngestResult(stored, spark.read.parquet(counts), spark.read.parquet(failed), outcome_path)
 
 
 def _ingest_query(spark: SparkSession, folder: str, entity: str) -> DataFrame:
@@ -179,8 +181,11 @@ def publish_seed(spark: SparkSession, pages: DataFrame, root: str) -> tuple[Data
 
 
 def build_title_seed(spark: SparkSession, folder: str) -> DataFrame:
-    """The seed list rebuilt from the listing pages, published as a new version."""
-    stored, _ = publish_seed(spark, read_table(spark, folder, "listing_pages"), work_dir(spark, "title_seed"))
+    """The seed list rebuilt from the listing pages, published as a new version with the
+    number of ids written beside it."""
+    root = table_root(spark, folder, "title_seed")
+    stored, written = publish_seed(spark, read_table(spark, folder, "listing_pages"), f"{root}/table")
+    versioned.publish(spark.range(1).select(F.lit(written).cast("bigint").alias("ids_written")), f"{root}/counts")
     return stored
 
 
@@ -241,7 +246,7 @@ def _load(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """Load one raw table, publish it and its quarantine list, and return the table.
     Current documents are chosen and validated once; both outputs are cut from that."""
     landed = read_table(spark, folder, "landed_docs").filter(F.col("entity") == entity)
-    root = work_dir(spark, f"raw_{entity}")
+    root = table_root(spark, folder, f"raw_{entity}")
     checked_path = versioned.publish(landing.checked_current_docs(landed), f"{root}/current_docs")
     return _store_raw(spark, spark.read.parquet(checked_path), entity, root)
 

@@ -13,6 +13,7 @@ import tempfile
 import time
 import uuid
 import zipfile
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +72,14 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_root(spark: SparkSession, folder: str, label: str) -> str:
+    """The fixed place of a table that is built from the tables in ``folder``. A later run
+    publishes its version there too and so replaces the earlier one for readers."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = folder.rstrip("/")
+    return f"{shared.rstrip('/')}/tables/{os.path.basename(source)}-{zlib.crc32(source.encode()):08x}/{label}"
+
+
 _SHIPPED_FLAG = "spark.reelhouse.workersCanImport"
 
 

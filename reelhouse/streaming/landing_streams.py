@@ -225,35 +225,43 @@ def _merge_response_counts(run: StreamRun, lateness: dt.timedelta):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         root = run.table("partials")
-        if _committed(spark, root, batch_id):
-            return
         partial = batch.groupBy("endpoint", utc_hour(F.col("requested_at")).alias("hour"), "http_status",
                                 "anime_id").agg(F.count(F.lit(1)).alias("requests"),
                                                 F.max("requested_at").alias("last_request")) \
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        versioned.publish(partial.select("endpoint", "hour", "http_status", "anime_id", "batch_id", "requests",
-                                         "last_request"), root, version=versioned.new_version_name(batch_id))
-        # hours that ended before the watermark are complete: publish their final counts once
+        if not _committed(spark, root, batch_id):
+            versioned.publish(partial.select("endpoint", "hour", "http_status", "anime_id", "batch_id", "requests",
+                                             "last_request"), root, version=versioned.new_version_name(batch_id))
+        # hours that ended before the watermark are complete: publish their final counts once,
+        # also when a batch is replayed that stopped after its partial counts
+        hours_root = run.table("complete_hours")
+        if _committed(spark, hours_root, batch_id):
+            return
         partials = read_partials(spark, run)
         seen = partials.agg(F.max("last_request").alias("m")).first().m
         if seen is None:
             return
         watermark = seen - lateness
-        hours_root = run.table("complete_hours")
-        done = versioned.read_current(spark, hours_root, schema=HOURLY)
+        done = read_complete_hours(spark, run)
         complete = hourly_counts(partials).filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark)) \
             .join(done.select("endpoint", "hour", "http_status"), ["endpoint", "hour", "http_status"], "left_anti")
-        versioned.publish(done.unionByName(complete), hours_root, version=versioned.new_version_name(batch_id))
+        versioned.publish(complete, hours_root, version=versioned.new_version_name(batch_id))
     return handle
 
 
 def read_partials(spark: SparkSession, run: StreamRun) -> DataFrame:
     """All committed per-batch partial counts (each batch once, whatever was replayed)."""
-    root = run.table("partials")
+    return _read_batches(spark, run.table("partials"), PARTIALS)
+
+
+def read_complete_hours(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The final counts of every hour that is complete; each batch adds those it completed."""
+    return _read_batches(spark, run.table("complete_hours"), HOURLY)
+
+
+def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     paths = [f"{root}/{v}" for v in versioned.committed_versions(spark, root)]
-    if not paths:
-        return spark.createDataFrame([], PARTIALS)
-    return spark.read.schema(PARTIALS).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def stream_response_counts(spark: SparkSession, source: DataFrame, run: StreamRun,

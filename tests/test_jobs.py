@@ -1,8 +1,11 @@
 import tempfile
 from collections import Counter
 
+import pytest
+
 from reelhouse.operators import landing, marts, staging
-from reelhouse.plans import jobs
+from reelhouse.plans import catalogue, jobs
+from reelhouse.session import table_root
 from reelhouse.sources import versioned
 from reelhouse.sources.tables import read_table
 
@@ -30,7 +33,34 @@ def test_rebuild_publishes_a_new_version_and_keeps_the_old(spark, sf001):
     landed = read_table(spark, sf001, "landed_docs")
     jobs.daily_build(spark, landed, root)
     jobs.daily_build(spark, landed, root)
-    assert len(versioned.committed_versions(spark, f"{root}/mart_anime")) == 2
+    assert len(versioned.committed_versions(spark, f"{root}/marts")) == 2
+
+
+def test_a_stop_between_marts_leaves_the_old_set(spark, sf001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-") + "/wh"
+    tables = [read_table(spark, sf001, t) for t in ("title_descriptions", "title_statistics", "episodes", "title_characters")]
+    jobs.build_marts(spark, *tables, root)
+    before = versioned.current_version(spark, f"{root}/marts")
+
+    def stop(*_):
+        raise InterruptedError
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.marts, "mart_characters", stop)
+        with pytest.raises(InterruptedError):
+            jobs.build_marts(spark, *tables, root)
+    assert versioned.current_version(spark, f"{root}/marts") == before
+    jobs.build_marts(spark, *tables, root)
+    assert versioned.current_version(spark, f"{root}/marts") > before
+
+
+def test_a_second_run_replaces_the_table_of_the_first(spark, sf001):
+    root = table_root(spark, sf001, "mart_characters")
+    seen = []
+    for _ in range(2):
+        rows = catalogue.build_mart_characters(spark, sf001).count()
+        assert versioned.read_current(spark, root).count() == rows
+        seen.append(versioned.current_version(spark, root))
+    assert seen[0] < seen[1]
 
 
 def test_export_snapshot_counts_and_round_trip(spark, sf001):

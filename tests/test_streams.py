@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 from collections import Counter, defaultdict
@@ -5,6 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
+import pytest
+
 from reelhouse import schemas
 from reelhouse.streaming import landing_streams as S
 
@@ -121,3 +124,22 @@ def test_compacted_deltas_give_the_same_answer(spark, sf001, monkeypatch):
     metrics = S.stream_episode_agg(spark, S.table_stream(spark, src, "landed_docs", schemas.LANDED_DOCS, 1), run)
     assert any("-base-" in v for v in versioned.committed_versions(spark, run.table("metrics")))
     assert rows_of_spark(metrics) == expected_episode_metrics(sf001)
+
+
+def test_a_stop_after_the_partial_counts_loses_no_hour(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([("full", start + dt.timedelta(hours=h), 200, 1) for h in (0, 0, 1, 5)],
+                                  "endpoint string, requested_at timestamp, http_status int, anime_id long")
+    run = S.StreamRun(str(tmp_path))
+    handle = S._merge_response_counts(run, dt.timedelta(hours=1))
+
+    def stop(*_):
+        raise InterruptedError
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "read_complete_hours", stop)
+        with pytest.raises(InterruptedError):
+            handle(batch, 0)
+    assert S.read_complete_hours(spark, run).count() == 0
+    handle(batch, 0)
+    handle(batch, 0)
+    assert sorted(r.requests for r in S.read_complete_hours(spark, run).collect()) == [1, 2]
