@@ -105,17 +105,19 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     spark = vectors.sparkSession
     ensure_workers_can_import(spark)
     checkpoint_root(spark)
+    # single precision stays as it is on the way, and is widened where products are taken
+    element = "float" if vectors.schema[vector_col].dataType.elementType.typeName() == "float" else "double"
     whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("query")) \
         .filter(F.col("id").isNotNull() & F.col("vector").isNotNull()).filter(whole & F.exists("vector", lambda x: x != 0)) \
-        .select("id", F.transform("vector", lambda x: x.cast("double")).alias("vector"), "query")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+        .select("id", F.col("vector").cast(f"array<{element}>").alias("vector"), "query")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     shortest, longest = rows.agg(F.min(norm), F.max(norm)).first()
     out = f"query_id long, `{id_col}` long, score double"
     if longest is None:
         return spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
     longest, lift = np.float64(longest), shortest < longest * (1 - 1e-4)
-    kind = "id long, vector array<double>, table int, cell int"
+    kind = f"id long, vector array<{element}>, table int, cell int"
     index = rows.select("id", "vector").mapInArrow(lambda b: _hash(b, longest, lift, tables, 0), kind)
     asked = rows.filter("query").select("id", "vector").mapInArrow(lambda b: _hash(b, longest, lift, tables, probed), kind)
     sizes = index.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).checkpoint(eager=True)
