@@ -58,7 +58,7 @@ class Words:
     def __init__(self, text: bytes):
         self.text = text
         raw = np.frombuffer(text, np.uint8)
-        breaks = np.flatnonzero(raw <= 32)
+        breaks = np.flatnonzero((raw == 32) | (raw == 10))  # other control characters belong to words
         self.starts = np.concatenate(([0], breaks + 1))
         self.ends = np.concatenate((breaks, [len(raw)]))
         self.line = np.concatenate(([0], np.cumsum(raw[breaks] == 10)))

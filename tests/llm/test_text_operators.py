@@ -19,7 +19,7 @@ DOCS = "doc_id long, text string, n_words string, items int, source string"
 def make_rows(seed=3):
     """Made-up texts: shared passages and lines, copies, a long one, empty and null ones, a repeated row."""
     rnd = random.Random(seed)
-    word = ["Ab", "c", "dé", "the", "of", "x1", "İ", "日本"]
+    word = ["Ab", "c", "dé", "the", "of", "x1", "İ", "日本", "\x1cq\x00", "\x85"]
     passage = " ".join(rnd.choice(word) for _ in range(60))
     line = "  A shared line of some length\t"
     texts = [None, "", " \n ", "one", passage, passage, "z" * 5000, "a " * 3000]
