@@ -6,7 +6,8 @@ smallest angle. A pseudo-random
 rotation (sign flips and a fast Hadamard transform, three times) turns them, and the
 signed axis nearest to a vector is its cell. Several rotations give several tables. A
 query looks into the cells of its nearest few axes in each, and what it finds there is
-ranked by exact inner products.
+ranked by exact inner products. A query that finds too few this way, as in a small table,
+is compared with every row.
 """
 
 from __future__ import annotations
@@ -95,7 +96,8 @@ def nearest_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vect
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
                        tables: int = TABLES, probed: float = PROBED) -> DataFrame:
     """``(query_id, rank, <id_col>, score)``: for each row that ``is_query`` holds for, its ``k``
-    largest inner products with other rows, as far as the probed cells have them.
+    largest inner products with other rows, as far as the probed cells have them. There are fewer
+    than ``k`` only if the table has no more.
 
     Every row is indexed. Vectors that are null or zero, or hold nulls, NaN or infinities, take
     no part, nor do rows without an id; all others must have one length. Scores are computed
@@ -133,8 +135,20 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
         q, i, s = zip(*found, strict=True) if found else ((), (), ())
         return pa.table({"query_id": pa.array(q, pa.int64()), id_col: pa.array(i, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    near = asked.groupBy("table", "cell", "block").cogroup(index.groupBy("table", "cell", "block")).applyInArrow(compare, out)
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), id_col)
-    return near.groupBy("query_id", id_col).agg(F.max("score").alias("score")) \
-        .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
-        .select("query_id", "rank", id_col, "score")
+    def search(queries: DataFrame, stored: DataFrame, *place: str) -> DataFrame:
+        near = queries.groupBy(*place).cogroup(stored.groupBy(*place)).applyInArrow(compare, out)
+        best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), id_col)
+        return near.groupBy("query_id", id_col).agg(F.max("score").alias("score")) \
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k) \
+            .select("query_id", "rank", id_col, "score")
+
+    found = search(asked, index, "table", "cell", "block").checkpoint(eager=True)
+    served = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = rows.filter("query").select("id", "vector").join(served, "id", "left_anti").checkpoint(eager=True)
+    if short.isEmpty():
+        return found
+    blocks = -(-rows.count() // BLOCK)
+    every = search(short.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+                   rows.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")), "block")
+    return found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi") \
+        .select("query_id", "rank", id_col, "score").unionByName(every)

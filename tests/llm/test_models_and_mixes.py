@@ -86,3 +86,11 @@ def test_neighbours_against_all_pairs(spark):
         want |= {(q, int(k)) for k in np.lexsort((np.arange(600), -score))[:10]}
     assert {q for q, _ in found} == set(range(0, 600, 20)) and len(found & want) >= 0.9 * len(want)
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    rows = [(k, v.tolist()) for k, v in enumerate(np.random.default_rng(5).normal(size=(12, 24)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_neighbours(table, F.col("vec_id") % 5 == 0, k=20).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(q, v) for q in (0, 5, 10) for v in range(12) if v != q}
+    assert sorted(r["rank"] for r in got if r.query_id == 5) == list(range(1, 12))
