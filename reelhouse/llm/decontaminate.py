@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_root
 
-#: Rows of fingerprints or windows up to which the items' side is sent to every task.
-BROADCAST_ROWS = 500_000
+#: Bytes of fingerprints with their windows up to which the items' side is sent to every task.
+BROADCAST_BYTES = 64 << 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,8 +49,9 @@ def _runs_at(places: Column, length: int) -> Column:
     return F.transform(places, lambda i: F.struct(i.alias("at"), F.slice("words", i + 1, length).alias("window")))
 
 
-def _sized(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+def _sized(rows: DataFrame) -> DataFrame:
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -91,7 +92,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     for length in lengths:
         every = prints_of(every, length).withColumnRenamed("prints", f"prints_{length}")
     found = every.select("id", "key", F.explode_outer(F.array_distinct(F.concat(*(f"prints_{n}" for n in lengths)))).alias("print")) \
-        .join(_sized(by_print, by_print.count()), "print") \
+        .join(_sized(by_print), "print") \
         .groupBy("id", "key").agg(F.collect_set("print").alias("__wanted"),
                                   F.array_distinct(F.flatten(F.collect_list("windows"))).alias("__windows"))
 
