@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_KINDS = ("FLOAT", "DOUBLE")
+#: A VARIANT has a size limit, which no document of up to this many bytes reaches.
+ALWAYS_PARSED = 16 << 20
 
 
 def parse(doc: Column) -> Column:
@@ -21,6 +23,24 @@ def parse(doc: Column) -> Column:
     return F.try_parse_json(doc)
 
 
+def is_oversized(doc: Column, v: Column) -> Column:
+    """Whether ``v``, the parsed ``doc``, may be null only because the document is too large."""
+    return (F.octet_length(doc) > ALWAYS_PARSED) & v.isNull()
+
+
+def parse_parts(doc: Column, values: tuple[str, ...], lists: tuple[str, ...]) -> Column:
+    """Top-level fields of an oversized document as a struct: ``values`` as VARIANT, ``lists``
+    element by element. ``misfit`` is not null if one of ``lists`` is something else."""
+    fields = [f"{n} variant" for n in values] + [f"{n} array<variant>" for n in lists]
+    return F.from_json(doc, ", ".join([*fields, "misfit string"]), {"columnNameOfCorruptRecord": "misfit"})
+
+
+def is_object_text(doc: Column) -> Column:
+    """Whether the text is a JSON object, of any size."""
+    v = parse(doc)
+    return is_object(v) | (is_oversized(doc, v) & F.json_object_keys(doc).isNotNull())
+
+
 def kind(value: Column) -> Column:
     """JSON type name of a VARIANT value: OBJECT<...>, ARRAY<...>, STRING, BIGINT,
     DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (JSON null); SQL null when absent."""
@@ -78,10 +98,12 @@ def fields_fit(v: Column, expected: dict[str, str]) -> Column:
 def list_fits(v: Column, path: str, element_fields: dict[str, str]) -> Column:
     """The value at ``path`` is absent, null, or an array of objects whose listed
     fields fit their types."""
-    items = F.try_variant_get(v, path, "array<variant>")
+    shape_ok = F.coalesce(kind_at(v, path), F.lit("VOID")).rlike(r"^(VOID|ARRAY<.*)$")
+    return shape_ok & items_fit(F.try_variant_get(v, path, "array<variant>"), element_fields)
+
 
+def items_fit(items: Column, element_fields: dict[str, str]) -> Column:
+    """All elements of an array of VARIANTs are objects whose listed fields fit their types."""
     def bad(item: Column) -> Column:
         return ~(is_object(item) & fields_fit(item, element_fields))
-
-    shape_ok = F.coalesce(kind_at(v, path), F.lit("VOID")).rlike(r"^(VOID|ARRAY<.*)$")
-    return shape_ok & ~F.coalesce(F.exists(items, bad), F.lit(False))
+    return ~F.coalesce(F.exists(items, bad), F.lit(False))

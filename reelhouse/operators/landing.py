@@ -60,9 +60,26 @@ def with_problem(docs: DataFrame, name: str = "reason") -> DataFrame:
 
     The document is parsed once into a VARIANT column that every check reads;
     Spark does not inline that parse back into each check because it is expensive.
+    Lists of episodes or characters that are too large for a VARIANT are read element
+    by element, and the same checks apply.
     """
-    parsed = docs.withColumn("_v", J.parse(F.col("doc")))
-    return parsed.withColumn(name, doc_problem(F.col("entity"), F.col("_v"), F.col("anime_id"))).drop("_v")
+    doc = F.col("doc")
+    has_list = F.col("entity").isin("episodes", "characters")
+    parsed = docs.withColumn("_v", J.parse(doc)).withColumn("_parts", F.when(
+        has_list & J.is_oversized(doc, F.col("_v")), J.parse_parts(doc, ("anime_id",), ("episodes", "characters"))))
+    return parsed.withColumn(name, F.when(F.col("_parts").isNotNull(), oversized_problem(F.col("entity"), doc, F.col("_parts"), F.col("anime_id")))
+                             .otherwise(doc_problem(F.col("entity"), F.col("_v"), F.col("anime_id")))).drop("_v", "_parts")
+
+
+def oversized_problem(entity: Column, doc: Column, parts: Column, anime_id: Column) -> Column:
+    """The same as :func:`doc_problem` for a document read in ``parts``."""
+    items_ok = F.when(entity == "episodes", J.items_fit(parts["episodes"], EPISODE_ITEM_TYPES)) \
+        .otherwise(J.items_fit(parts["characters"], CHARACTER_ITEM_TYPES))
+    types_ok = parts["misfit"].isNull() & J.fits(J.kind(parts["anime_id"]), "integer") & items_ok
+    doc_key = F.try_variant_get(parts["anime_id"], "$", "bigint")
+    return (F.when(F.json_object_keys(doc).isNull(), F.lit("invalid_json"))
+            .when(~types_ok, F.lit("bad_type"))
+            .when(doc_key.isNotNull() & (doc_key != anime_id), F.lit("key_mismatch")))
 
 
 def doc_problem(entity: Column, v: Column, anime_id: Column) -> Column:
@@ -93,7 +110,7 @@ def quarantine_invalid_docs(landed: DataFrame) -> DataFrame:
 
 
 def _valid_objects(landed: DataFrame, entity: str) -> DataFrame:
-    return landed.filter((F.col("entity") == entity) & J.is_object(J.parse(F.col("doc"))))
+    return landed.filter((F.col("entity") == entity) & J.is_object_text(F.col("doc")))
 
 
 def _list_rows(parsed: DataFrame, list_field: str, *keep: str) -> DataFrame:
