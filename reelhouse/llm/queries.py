@@ -13,10 +13,14 @@ from reelhouse.llm.license_scan import scan_licenses
 from reelhouse.llm.line_dedup import drop_shared_lines
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.neighbours import nearest_neighbours
+from reelhouse.llm.periodic_runs import collapse_runs
+from reelhouse.llm.phrases import mine_collocations
 from reelhouse.llm.quality import fit_quality, grade
 from reelhouse.llm.substring_dedup import remove_repeated_passages
 from reelhouse.llm.token_counts import token_count
+from reelhouse.llm.token_files import read_token_files, write_token_files
 from reelhouse.llm.url_filter import UrlRule, filter_urls
+from reelhouse.session import work_dir
 from reelhouse.sources.tables import read_table
 
 
@@ -106,3 +110,32 @@ def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many others it is linked to."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that most exceed what their parts lead one to expect."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def token_id_files(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write all documents as token ids, read the files back and return a checksum for each document.
+    The vocabulary is by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names."""
+    folder = work_dir(spark, "token-files")
+    write_token_files(read_table(spark, sf_dir, "documents"), folder,
+                      vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def digest_of_runs(docs: DataFrame) -> DataFrame:
+    """Repeated passages of every document: how many, the one with the most repetitions, and digests
+    of all of them and of the text without them."""
+    found = collapse_runs(docs)
+    # the least struct is the run with the greatest quotient, then the first one, then the shortest period
+    best = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("kept_text", 256).alias("collapsed_sha256"))

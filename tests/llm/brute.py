@@ -92,3 +92,47 @@ def near_duplicates(rows, size=5, threshold=0.8):
                 label[x] = rows[k][0]
                 todo += near[x]
     return [(rows[k][0], label[k], len(near[k])) for k in range(len(rows))]
+
+
+def collocations(rows, min_count, top, max_words=5):
+    """[(group, rank, phrase, a, l, r, n, score)] from (group, text)."""
+    counts, totals = defaultdict(Counter), Counter()
+    for group, text in rows:
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            totals[group or "und"] += len(w)
+            counts[group or "und"].update(tuple(w[i:i + n]) for n in range(1, max_words + 1) for i in range(len(w) - n + 1))
+    out = []
+    for group, found in counts.items():
+        often = {p: a for p, a in found.items() if a >= min_count and len(p) > 1}
+        hidden = {p[i:i + n] for p, a in often.items() for n in range(2, len(p)) for i in range(len(p) - n + 1) if found[p[i:i + n]] <= a}
+        scored = []
+        for p, a in often.items():
+            if p not in hidden:
+                score, k = min((1000 * a * totals[group] // (found[p[:k]] * found[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), found[p[:k]], found[p[k:]]))
+        out += [(group, rank, p.decode(), -a, left, right, totals[group], -score)
+                for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:top], 1)]
+    return out
+
+
+def collapsed(rows, repeats=4, least=6):
+    """[(doc_id, n_words, [(start, length, period)], kept text)] by trying every period."""
+    out = []
+    for doc, text in rows:
+        w, found = re.findall(r"[^\x20\x09-\x0D]+", text or ""), {}
+        for q in range(1, len(w) // repeats + 1):
+            i = 0
+            while i + q < len(w):
+                j = i
+                while j + q < len(w) and w[j] == w[j + q]:
+                    j += 1
+                if j > i and j + q - i >= max(least, repeats * q):
+                    found.setdefault((i, j + q), q)
+                i = j + 1
+        runs = sorted((a, b - a, q) for (a, b), q in found.items())
+        runs.sort(key=lambda r: (r[0], r[2]))
+        gone = {i for a, n, q in runs for i in range(a + q, a + n)}
+        out.append((doc, len(w), runs, " ".join(x for i, x in enumerate(w) if i not in gone)))
+    return out
