@@ -16,6 +16,8 @@ for PERCENTILE of a block's ids; what the others have above it stands in the exc
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +32,7 @@ BLOCK, PERCENTILE = 256, 95
 #: Bytes of text for a file and for a segment, and segments after which a file ends in any case.
 FILE_BYTES, SEGMENT_BYTES, FILE_SEGMENTS = 48 << 20, 1 << 20, 96
 #: Words whose ids a task remembers, in each of two generations.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 _MARK = 0x31464F50
 _HEAD = 6
@@ -100,34 +102,62 @@ def unpack(columns: list[np.ndarray], first: int = 0, last: int | None = None) -
     return (out + least[:, None].astype(np.uint32)).ravel()
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: chr(b) if b in shown else chr(256 + b - sum(x < b for x in shown)) for b in range(256)}
+
+
 def encoder(vocabulary: str):
     """A function from a text to its ids as bytes, for the contents of a tokenizer file that
-    drops white space. Words are then encoded apart from each other, each one once."""
+    drops white space. Words are then encoded apart from each other, and their ids remembered.
+
+    Words of Latin letters are one piece for the merge rules if the vocabulary keeps letters
+    together in lower case. This is tried out first; such words then skip the search for pieces."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if tokenizer.encode("a b", add_special_tokens=False).ids != tokenizer.encode("a \n b", add_special_tokens=False).ids:
+
+    def slowly(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    if len({*map(tuple, slowly(["a b", "a \n b", " a\tb "]))}) > 1:
         raise ValueError("the vocabulary has tokens for white space")
+    merge, letters = tokenizer.model.tokenize, _byte_letters()
+
+    def quickly(word: str) -> list[int]:
+        word = word.lower()
+        return [token.id for token in merge(word if word.isascii() else word.encode().decode("latin-1").translate(letters))]
+
+    latin = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)]))
+    probes = [*latin, latin, "Words", "\u00e9t\u00e9"]
+    plain = re.compile(f"([{latin}]+)([.,;:!?]*)").fullmatch if [*map(quickly, probes)] == slowly(probes) \
+        and slowly(["a.", "a,;"]) == [a + b for a, b in zip(slowly(["a", "a"]), slowly([".", ",;"]), strict=True)] else lambda word: None
+    marks: dict[str, list[int]] = {"": []}
     known: dict[bytes, bytes] = {}
     older: dict[bytes, bytes] = {}
 
     def encode(text: bytes) -> bytes:
         nonlocal known, older
         words = text.split()
-        new = [w for w in set(words) if w not in known]
         if len(known) > REMEMBERED:
-            known, older, new = {}, known, list(set(words))
-        unseen = []
-        for word in new:
+            known, older = {}, known
+        others = []
+        for word in set(words).difference(known):
             if word in older:
                 known[word] = older[word]
+            elif parts := plain(spelt := word.decode()):
+                letters_only, mark = parts.groups()
+                if mark not in marks:
+                    marks[mark] = slowly([mark])[0]
+                known[word] = array("I", quickly(letters_only) + marks[mark]).tobytes()
             else:
-                unseen.append(word)
-        if unseen:
-            for word, found in zip(unseen, tokenizer.encode_batch([w.decode() for w in unseen], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+                others.append((word, spelt))
+        if others:
+            for (word, _), ids in zip(others, slowly([spelt for _, spelt in others]), strict=True):
+                known[word] = array("I", ids).tobytes()
         return b"".join(map(known.__getitem__, words))
     return encode
 
