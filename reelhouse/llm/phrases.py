@@ -6,9 +6,9 @@ Chunks overlap by that window. The distinct ones form a dictionary with their fr
 phrases are counted inside the dictionary, weighted. A phrase that begins inside an overlap is
 counted in the later chunk only.
 
-A phrase is frequent only if the shorter phrases in it are. Lengths are therefore counted one
-after the other by hash, each within what is left from the one before, and the frequent
-phrases at last by their words.
+A phrase is frequent only if its words and its neighbouring pairs are. Words are therefore
+counted first, then the pairs of frequent words, both by hash, and at last what consists of
+frequent pairs.
 """
 
 from __future__ import annotations
@@ -27,15 +27,18 @@ from reelhouse.session import checkpoint_root, ensure_workers_can_import, work_d
 
 #: Words between the ends of chunks, on average.
 SPACING = 16
-#: Bits of a filter for each frequent phrase, at most MAX_BITS (32 MB) a length. A fuller filter lets
+#: Bytes of chunks whose phrases a task counts at a time.
+PORTION_BYTES = 4 << 20
+#: Bits of a filter for each frequent phrase, at most MAX_BITS (32 MB) for words and for pairs. A fuller filter lets
 #: more phrases through to the next count; the result stays the same.
 BITS_PER_PHRASE, MAX_BITS = 32, 1 << 28
 
 _PART = 1 << 15  # bits in one row of Spark's bitmap functions
 #: A-Z in lower case, what separates pieces as a line break, and tab as a space.
 _PLAIN = bytes(10 if c in b".,;:!?" or 10 <= c <= 13 else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: Ends a chunk that reaches the end of its piece. It cannot stand in a word.
-_END = b"."
+#: What ends a chunk: whether it reaches the end of its piece or overlaps with the next chunk.
+#: Neither can stand in a word.
+_END, _MORE = b".,"
 
 
 def _chunks(pieces: Counter[bytes], overlap: int) -> Iterator[tuple[bytes, int]]:
@@ -51,9 +54,9 @@ def _chunks(pieces: Counter[bytes], overlap: int) -> Iterator[tuple[bytes, int]]
     for line, (piece, n) in enumerate(pieces.items()):
         begin = begins[line]
         for start, end in cut.get(line, ()):
-            yield words.text[begin:end], n
+            yield words.text[begin:end] + b",", n
             begin = start
-        yield piece[begin - begins[line]:] + _END, n
+        yield piece[begin - begins[line]:] + b".", n
 
 
 def _parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
@@ -71,62 +74,66 @@ def _parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.Recor
             chunks: Counter[bytes] = Counter()
             for chunk, n in _chunks(found, overlap):
                 chunks[chunk] += n
-            own = [(c.count(b" ") + 1 - (0 if c.endswith(_END) else overlap)) * n for c, n in chunks.items()]
+            own = [(c.count(b" ") + 1 - (overlap if c[-1] == _MORE else 0)) * n for c, n in chunks.items()]
             yield pa.RecordBatch.from_arrays([pa.array([group] * len(chunks), pa.string()), pa.array(list(chunks), pa.binary()),
                                               pa.array(list(chunks.values()), pa.int64()), pa.array(own, pa.int64())],
                                              ["group", "chunk", "n", "words"])
 
 
 class _Phrases:
-    """The phrases of some chunks that filters let through, by length."""
-
-    def __init__(self, rows: list[tuple[int, bytes, int]], overlap: int, filters: list[np.ndarray]):
-        self.words = words = Words(b"\n".join(chunk.removesuffix(_END) for _, chunk, _ in rows))
-        self.group = mix(np.array([g for g, _, _ in rows], np.int64).view(np.uint64))
-        sizes = np.diff(np.append(words.first_word, len(words.starts)))
-        self.own_end = words.first_word + sizes - [0 if chunk.endswith(_END) else overlap for _, chunk, _ in rows]
-        self.filters = filters
-
-    def of_length(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """First words and keys of the phrases of ``n`` words whose shorter parts pass the filter."""
-        at, keys = self._keys(n)
-        if n > 1:
-            shorter, known = self._keys(n - 1)
-            frequent = np.zeros(len(self.words.starts) + 1, bool)
-            frequent[shorter[self._passes(known, n - 1)]] = True
-            both = frequent[at] & frequent[at + 1]
-            at, keys = at[both], keys[both]
+    """The phrases of some chunks (group, chunk, how often) that may be frequent, by length."""
+
+    def __init__(self, chunks: pa.Table, overlap: int, filters: list[np.ndarray]):
+        group, text, self.n = (c.combine_chunks() for c in chunks.columns[:3])
+        text = text.cast(pa.large_binary())
+        ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset:][:len(text) + 1]
+        raw = np.frombuffer(text.buffers()[2], np.uint8)[ends[0]:ends[-1]].copy()
+        last = ends[1:] - ends[0] - 1
+        shared = np.where(raw[last] == _MORE, overlap, 0)
+        raw[last] = 10
+        self.words = words = Words(raw[:-1].tobytes())
+        self.group, self.n = mix(group.to_numpy().view(np.uint64)), self.n.to_numpy()
+        self.own_end = np.append(words.first_word[1:], len(words.starts)) - shared
+        self.passing = [self._passing(size, bits) for size, bits in enumerate(filters, 1)]
+
+    def of_length(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct phrases of ``size`` words whose words and pairs pass the filters there are:
+        their keys (64-bit hashes), how often they stand, and the first word of one place."""
+        at, hashes = self.words.windows(size)
+        keys = mix(hashes ^ self.group[self.words.line[at]])
+        for n, passing in enumerate(self.passing[:size], 1):
+            keep = np.logical_and.reduce([passing[at + k] for k in range(size - n + 1)])
+            at, keys = at[keep], keys[keep]
         own = at < self.own_end[self.words.line[at]]
-        return at[own], keys[own]
-
-    def frequent(self, n: int) -> np.ndarray:
-        at, keys = self.of_length(n)
-        return at[self._passes(keys, n)] if n <= len(self.filters) else at
-
-    def _keys(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        at, hashes = self.words.windows(n)
-        return at, mix(hashes ^ self.group[self.words.line[at]])
-
-    def _passes(self, keys: np.ndarray, n: int) -> np.ndarray:
-        bits = self.filters[n - 1]
-        place = keys & np.uint64(len(bits) * 8 - 1)
-        return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes, int]]]:
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True))
-    return in_portions(rows, lambda row: len(row[1]))
+        keys, first, which = np.unique(keys[own], return_index=True, return_inverse=True)
+        return keys, np.bincount(which, self.n[self.words.line[at[own]]], len(keys)).astype(np.int64), at[own][first]
+
+    def _passing(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """Which words begin a phrase of ``size`` words that passes its filter."""
+        at, hashes = self.words.windows(size)
+        place = mix(hashes ^ self.group[self.words.line[at]]) & np.uint64(len(bits) * 8 - 1)
+        out = np.zeros(len(self.words.starts), bool)
+        out[at] = bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        return out
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.nbytes for b in held) > PORTION_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _frequent_filter(chunks: DataFrame, size: int, filters: list[Broadcast], overlap: int, min_count: int) -> np.ndarray:
     """A table of bits that are set for the frequent phrases of ``size`` words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _rows(batches):
-            found = _Phrases(held, overlap, [f.value for f in filters])
-            at, keys = found.of_length(size)
-            keys, which = np.unique(keys, return_inverse=True)
-            n = np.zeros(len(keys), np.int64)
-            np.add.at(n, which, np.array([n for _, _, n in held])[found.words.line[at]])
+        for portion in _portions(batches):
+            keys, n, _ = _Phrases(portion, overlap, [f.value for f in filters]).of_length(size)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     frequent = chunks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
@@ -160,30 +167,20 @@ def count_phrases(docs: DataFrame, text_col: str = "text", group_col: str = "lan
     parsed = spark.read.parquet(folder)
     chunks = parsed.select(F.xxhash64("group").alias("key"), "chunk", "n", "group")
     filters: list[Broadcast] = []
-    for size in range(1, max_words):
+    for size in (1, 2):
         filters.append(spark.sparkContext.broadcast(
             _frequent_filter(chunks.select("key", "chunk", "n"), size, filters, overlap, min_count)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = {}
-
-        def noted() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                names.update(zip(batch.column(0).to_pylist(), batch.column(3).to_pylist(), strict=True))
-                yield batch
-        for held in _rows(noted()):
-            found = _Phrases(held, overlap, [f.value for f in filters])
-            counts: Counter[tuple[int, int, bytes]] = Counter()
-            text, line = found.words.text, found.words.line
+        for portion in _portions(batches):
+            found = _Phrases(portion, overlap, [f.value for f in filters])
+            words, groups = found.words, portion.column(3).combine_chunks()
             for size in range(1, max_words + 1):
-                at = found.frequent(size)
-                for row, a, b in zip(line[at].tolist(), found.words.starts[at].tolist(), found.words.ends[at + size - 1].tolist(), strict=True):
-                    counts[held[row][0], size, text[a:b]] += held[row][2]
-            if counts:
-                keys, sizes, phrases = zip(*counts, strict=True)
+                _, n, at = found.of_length(size)
+                phrases = [words.text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([names[k] for k in keys], pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(sizes, pa.int64()), pa.array(list(counts.values()), pa.int64())], ["group", "phrase", "words", "a"])
+                    [groups.take(pa.array(words.line[at])), pa.array(phrases, pa.binary()).cast(pa.string()),
+                     pa.array(np.full(len(n), size)), pa.array(n)], ["group", "phrase", "words", "a"])
 
     phrases = chunks.mapInArrow(spell, "group string, phrase string, words long, a long") \
         .groupBy("group", "phrase", "words").agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count).checkpoint(eager=True)

@@ -33,7 +33,7 @@ def made_up_texts(seed, n=80):
     return texts
 
 
-@pytest.mark.parametrize(("spacing", "top", "max_words"), [(16, 2000, 5), (2, 7, 5), (1, 2000, 3)])
+@pytest.mark.parametrize(("spacing", "top", "max_words"), [(16, 2000, 5), (2, 7, 5), (1, 2000, 3), (4, 50, 2)])
 def test_collocations(spark, monkeypatch, spacing, top, max_words):
     monkeypatch.setattr(phrases, "SPACING", spacing)  # the tasks of a local session get the value with their function
     rnd = random.Random(2)
