@@ -47,7 +47,7 @@ def facet_sets(base: DataFrame) -> DataFrame:
         .withColumn("_types", F.array_compact(F.array(F.col("anime_type"))))
 
 
-_SET_COLUMN = {"genre": "_genres", "theme": "_themes", "studio": "_studios", "type": "_types"}
+SET_COLUMN = {"genre": "_genres", "theme": "_themes", "studio": "_studios", "type": "_types"}
 
 
 def _tagger(facet: str):
@@ -61,7 +61,7 @@ def _matches(facet: str, values: Sequence[str]) -> Column:
     if not values:
         return F.lit(True)
     wanted = F.array(*[F.lit(v) for v in values])
-    return F.coalesce(F.arrays_overlap(F.col(_SET_COLUMN[facet]), wanted), F.lit(False))
+    return F.coalesce(F.arrays_overlap(F.col(SET_COLUMN[facet]), wanted), F.lit(False))
 
 
 def _passes(selection: Selection, skip: str | None = None) -> Column:
@@ -83,7 +83,7 @@ def facet_options(base: DataFrame, selection: Selection = DEFAULT_SELECTION) ->
     sets = facet_sets(base)
     offered = F.concat(*[
         F.when(_passes(selection, skip=f),
-               F.transform(F.col(_SET_COLUMN[f]), _tagger(f)))
+               F.transform(F.col(SET_COLUMN[f]), _tagger(f)))
         .otherwise(F.array().cast("array<struct<facet:string,value:string>>"))
         for f in FACETS])
     from_titles = sets.select(F.inline(offered))
@@ -96,7 +96,7 @@ def facet_options(base: DataFrame, selection: Selection = DEFAULT_SELECTION) ->
 def facet_value_counts(base: DataFrame) -> DataFrame:
     """Number of titles carrying each facet value (a value in two slots of a title counts once)."""
     sets = facet_sets(base)
-    pairs = F.concat(*[F.transform(F.array_distinct(F.col(_SET_COLUMN[f])), _tagger(f)) for f in FACETS])
+    pairs = F.concat(*[F.transform(F.array_distinct(F.col(SET_COLUMN[f])), _tagger(f)) for f in FACETS])
     return sets.select("anime_id", F.inline(pairs)).groupBy("facet", "value") \
         .agg(F.count(F.lit(1)).alias("titles"))
 
