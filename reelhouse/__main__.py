@@ -1,5 +1,6 @@
 """Command line for the scheduled jobs.
 
+    python -m reelhouse daily-run --tables FOLDER --landing-append PATH --warehouse PATH [--as-of ISO]
     python -m reelhouse daily-build --landing PATH [PATH ...] --warehouse PATH [--as-of ISO]
     python -m reelhouse ingest --tables FOLDER --landing-append PATH [--entity E ...] [--as-of ISO]
     python -m reelhouse export-snapshot --tables FOLDER --warehouse PATH --snapshot PATH
@@ -18,7 +19,7 @@ import json
 
 from reelhouse import schemas
 from reelhouse.operators.landing import DEFAULT_AS_OF
-from reelhouse.plans import ingest_runs, jobs
+from reelhouse.plans import daily_run, ingest_runs, jobs
 from reelhouse.session import build_session
 from reelhouse.sources.tables import read_table, table_path
 
@@ -33,6 +34,11 @@ def _as_of(text: str | None) -> dt.datetime:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelhouse")
     sub = parser.add_subparsers(dest="command", required=True)
+    day = sub.add_parser("daily-run", help="ingest what is pending, then build the marts; takes up a run that stopped")
+    day.add_argument("--tables", required=True)
+    day.add_argument("--landing-append", required=True)
+    day.add_argument("--warehouse", required=True)
+    day.add_argument("--as-of")
     build = sub.add_parser("daily-build", help="landing area to published marts and quality report")
     build.add_argument("--landing", required=True, nargs="+")
     build.add_argument("--warehouse", required=True)
@@ -49,7 +55,13 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session("reelhouse-" + args.command)
-    if args.command == "daily-build":
+    if args.command == "daily-run":
+        landing = daily_run.Landing(read_table(spark, args.tables, "landed_docs"), args.landing_append)
+        ingested, built = daily_run.run_day(landing, read_table(spark, args.tables, "title_seed"),
+                                            read_table(spark, args.tables, "api_responses"), args.warehouse, _as_of(args.as_of))
+        print(json.dumps({"mart_anime_rows": built.mart_anime.count(),
+                          "keys": {f"{r.entity}:{r.status}": r["keys"] for r in ingested.counts.collect()}}))
+    elif args.command == "daily-build":
         landed = spark.read.schema(schemas.LANDED_DOCS).parquet(*args.landing)
         result = jobs.daily_build(spark, landed, args.warehouse, _as_of(args.as_of))
         failed = [f"{r.target}.{r.column}:{r.check}" for r in result.quality_report.filter("NOT passed").collect()]

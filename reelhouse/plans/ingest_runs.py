@@ -74,7 +74,8 @@ def run_ingest(spark: SparkSession, seed: DataFrame, area: LandingArea, response
                as_of: dt.datetime = DEFAULT_AS_OF, run_root: str | None = None) -> IngestResult:
     """Classify every seed title for one entity, publish the outcome, then land the
     documents of the uploaded keys, stamped ``landed_at = as_of``. The counts per status
-    and the failed keys are stored beside the outcome."""
+    and the failed keys are stored beside the outcome, as new versions of the tables
+    ``outcome``, ``counts`` and ``failed_keys`` under ``run_root``."""
     run_root = run_root or work_dir(spark, f"ingest-{entity}")
     checkpoint_root(spark)
     landed = area.read(spark)
@@ -104,7 +105,7 @@ def _ingest_query(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     area = landing_area_of(spark, folder)
     seed = read_table(spark, folder, "title_seed")
     responses = read_table(spark, folder, "api_responses")
-    return run_ingest(spark, seed, area, responses, entity).outcomes
+    return run_ingest(spark, seed, area, responses, entity, run_root=table_root(spark, folder, f"ingest_{entity}")).outcomes
 
 
 def ingest_descriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,21 +138,6 @@ def ingest_status_report(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.status_counts(outcomes)
 
 
-def resume_ingest_after_stop(spark: SparkSession, folder: str, stop_after: int = 2) -> DataFrame:
-    """Run the four ingests, stop after ``stop_after`` of them have landed their
-    documents, start again with the same ``as_of``, and list every (entity, anime_id)
-    landed by either attempt. The second attempt skips what the first one landed."""
-    area = landing_area_of(spark, folder)
-    seed = read_table(spark, folder, "title_seed")
-    responses = read_table(spark, folder, "api_responses")
-    for entity in schemas.ENTITIES[:stop_after]:
-        run_ingest(spark, seed, area, responses, entity)
-    for entity in schemas.ENTITIES:
-        run_ingest(spark, seed, area, responses, entity)
-    landed = spark.read.schema(schemas.LANDED_DOCS).parquet(area.append_root)
-    return landed.select("entity", "anime_id")
-
-
 # --- payload normalisation ----------------------------------------------------------
 
 def normalize_descriptions(spark: SparkSession, folder: str) -> DataFrame:

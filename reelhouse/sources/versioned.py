@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def unique_suffix() -> str:
+    """Keeps apart two attempts to write one version."""
+    return uuid.uuid4().hex[:8]
+
+
 def new_version_name(sequence: int | None = None) -> str:
     """Sortable version name: an explicit sequence number, else the wall clock."""
     if sequence is not None:
-        return f"v{sequence:012d}-{uuid.uuid4().hex[:8]}"
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"v{sequence:012d}-{unique_suffix()}"
+    return f"v{time.time_ns():020d}-{unique_suffix()}"
 
 
 def _fs(spark: SparkSession, path: str):

@@ -140,9 +140,10 @@ def stream_landing_current(spark: SparkSession, source: DataFrame, run: StreamRu
 
     The newest row per path lives in the streaming state store; each micro-batch
     appends only the paths it changed. The current table is the newest row per path
-    over those deltas; returned are the paths whose newest landing is live.
+    over those deltas; returned are the paths whose newest landing is live. Rows landed
+    after ``as_of`` are left out from the start, so a run keeps to one ``as_of``.
     """
-    _run_update(_newest_per_path(source), run,
+    _run_update(_newest_per_path(source.filter(F.col("landed_at") <= landing.as_of_literal(as_of))), run,
                 _append_delta(run, "current", _document_rows, compact=landing.latest_per_path), "landing-current")
     current = landing.latest_per_path(read_deltas(spark, run.table("current"), schemas_struct()))
     return current.filter(landing.is_live(F.col("landed_at"), as_of))
@@ -275,9 +276,9 @@ def stream_response_counts(spark: SparkSession, source: DataFrame, run: StreamRu
 
 STREAM_LANDING_CURRENT_SQL = """
 SELECT path, entity, anime_id, landed_at, doc FROM landed_docs
-QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) = 1
-  AND landed_at > TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 90 DAYS
+WHERE landed_at > TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 90 DAYS
   AND landed_at <= TIMESTAMPTZ '2027-01-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) = 1
 """
 
 STREAM_RESPONSE_COUNTS_SQL = """

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from reelhouse.plans import daily_run
 from reelhouse.plans import ingest_runs as R
 
 from tests import bruteforce as B
@@ -84,7 +85,7 @@ def test_resume_after_stop_lands_each_key_once(spark, folder):
             if status == "uploaded":
                 want[(e, aid)] += 1
     for stop_after in (1, 3):
-        assert spark_rows(R.resume_ingest_after_stop(spark, folder, stop_after)) == want
+        assert spark_rows(daily_run.resume_ingest_after_stop(spark, folder, stop_after)) == want
 
 
 def test_loads_skip_quarantined_paths(spark, folder):

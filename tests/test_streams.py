@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelhouse import schemas
+from reelhouse.operators.landing import current_landed_docs
 from reelhouse.streaming import landing_streams as S
 
 from tests import bruteforce as B
@@ -53,6 +54,15 @@ def test_streams_on_odd_rows(spark, odd):
     assert rows_of_spark(metrics) == expected_episode_metrics(odd)
 
 
+@pytest.mark.parametrize("as_of", [dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 8, 2, tzinfo=dt.timezone.utc)])
+def test_landing_current_on_earlier_days(spark, sf001, as_of):
+    run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
+    got = S.stream_landing_current(spark, S.table_stream(spark, sf001, "landed_docs", schemas.LANDED_DOCS), run, as_of)
+    want = current_landed_docs(spark.read.parquet(f"{sf001}/landed_docs.parquet"), as_of)
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+    assert want.count() > 0
+
+
 def test_landing_current_over_a_restarted_stream(spark, sf001):
     src, rest = staged_source(sf001, "landed_docs", 6)
     run = S.StreamRun(tempfile.mkdtemp(prefix="run-") + "/stream")
