@@ -33,20 +33,20 @@ def _starts(words: Column, length: int) -> Column:
 
 
 def _with_prints(rows: DataFrame, length: int, whole: bool) -> DataFrame:
-    """Add ``prints``, one fingerprint for each run of ``length`` of the ``words``: the smallest
+    """Add ``__prints``, one fingerprint for each run of ``length`` of the ``__words``: the smallest
     hash of its n-grams of half that length, or if ``whole``, its own hash."""
     gram = length if whole else length // 2
     rows = rows.withColumn("__grams", F.transform(
-        _starts(F.col("words"), gram), lambda i: F.xxhash64(F.lit(gram), *(F.get("words", i + k) for k in range(gram)))))
+        _starts(F.col("__words"), gram), lambda i: F.xxhash64(F.lit(gram), *(F.get("__words", i + k) for k in range(gram)))))
     if whole or gram == length:
-        return rows.withColumnRenamed("__grams", "prints")
-    return rows.withColumn("prints", F.transform(
-        _starts(F.col("words"), length), lambda i: F.least(*(F.get("__grams", i + k) for k in range(length - gram + 1))))) \
+        return rows.withColumnRenamed("__grams", "__prints")
+    return rows.withColumn("__prints", F.transform(
+        _starts(F.col("__words"), length), lambda i: F.least(*(F.get("__grams", i + k) for k in range(length - gram + 1))))) \
         .drop("__grams")
 
 
 def _runs_at(places: Column, length: int) -> Column:
-    return F.transform(places, lambda i: F.struct(i.alias("at"), F.slice("words", i + 1, length).alias("window")))
+    return F.transform(places, lambda i: F.struct(i.alias("at"), F.slice("__words", i + 1, length).alias("window")))
 
 
 def _sized(rows: DataFrame) -> DataFrame:
@@ -65,19 +65,19 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     and no hits; an item without an id is found but not listed. Rows may be repeated.
     """
     checkpoint_root(docs.sparkSession)
-    own_items = items.select(F.col(item_id_col).cast("string").alias("item"), plain_words(F.col(item_text_col)).alias("words")) \
-        .filter(F.size("words") > 0)
-    lengths = sorted(r[0] for r in own_items.select(F.least(F.size("words"), F.lit(window)).alias("n")).distinct().collect())
+    own_items = items.select(F.col(item_id_col).cast("string").alias("item"), plain_words(F.col(item_text_col)).alias("__words")) \
+        .filter(F.size("__words") > 0)
+    lengths = sorted(r[0] for r in own_items.select(F.least(F.size("__words"), F.lit(window)).alias("n")).distinct().collect())
 
     def prints_of(rows: DataFrame, length: int) -> DataFrame:
         return _with_prints(rows, length, whole=length < window)
 
     wanted = None
     for length in lengths:
-        some = own_items.filter(F.size("words") == length if length < window else F.size("words") >= window)
+        some = own_items.filter(F.size("__words") == length if length < window else F.size("__words") >= window)
         # explode_outer: for explode, Spark would compute the fingerprints once more to drop empty arrays
-        some = prints_of(some, length).select("item", "words", F.posexplode_outer("prints").alias("at", "print")) \
-            .select("item", "print", F.lit(length).alias("length"), F.slice("words", F.col("at") + 1, length).alias("window"))
+        some = prints_of(some, length).select("item", "__words", F.posexplode_outer("__prints").alias("at", "print")) \
+            .select("item", "print", F.lit(length).alias("length"), F.slice("__words", F.col("at") + 1, length).alias("window"))
         wanted = some if wanted is None else wanted.unionByName(some)
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_hit", "items")]
     if wanted is None:
@@ -87,10 +87,10 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     by_print = windows.groupBy("print").agg(F.collect_list(F.struct("length", "window", "items")).alias("windows")) \
         .checkpoint(eager=True)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), plain_words(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), plain_words(F.col(text_col)).alias("__words"))
     every = texts
     for length in lengths:
-        every = prints_of(every, length).withColumnRenamed("prints", f"prints_{length}")
+        every = prints_of(every, length).withColumnRenamed("__prints", f"prints_{length}")
     found = every.select("id", "key", F.explode_outer(F.array_distinct(F.concat(*(f"prints_{n}" for n in lengths)))).alias("print")) \
         .join(_sized(by_print), "print") \
         .groupBy("id", "key").agg(F.collect_set("print").alias("__wanted"),
@@ -102,14 +102,14 @@ def mark_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         .select(*(F.col(f"d.`{c}`") for c in docs.columns if c not in ("n_words", "n_hit", "items")), "__wanted", "__windows",
                 plain_words(F.col(f"d.`{text_col}`")).alias("__all"))
     marked = marked.withColumns({
-        "words": F.when(F.col("__wanted").isNotNull(), F.col("__all")).otherwise(F.array().cast("array<string>")),
+        "__words": F.when(F.col("__wanted").isNotNull(), F.col("__all")).otherwise(F.array().cast("array<string>")),
         "__n": F.size("__all").cast("long")}).drop("__all")
     parts = []
     for length in lengths:
         marked = prints_of(marked, length)
-        places = F.filter(F.transform("prints", lambda p, i: F.when(F.array_contains("__wanted", p), i)), lambda i: i.isNotNull())
+        places = F.filter(F.transform("__prints", lambda p, i: F.when(F.array_contains("__wanted", p), i)), lambda i: i.isNotNull())
         parts.append(f"__at_{length}")
-        marked = marked.withColumn(parts[-1], _runs_at(places, length)).drop("prints")
+        marked = marked.withColumn(parts[-1], _runs_at(places, length)).drop("__prints")
     marked = marked.withColumn("__hits", F.filter(F.concat(*parts), lambda h: F.exists(
         "__windows", lambda w: w["window"] == h["window"]))).drop(*parts)
     listed = F.filter("__windows", lambda w: F.exists("__hits", lambda h: h["window"] == w["window"]))

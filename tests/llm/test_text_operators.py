@@ -66,6 +66,13 @@ def test_contamination_can_be_filtered(spark, docs, rows):
     assert got.filter("n_hit = 0").count() == sum(w[2] == 0 for w in want)
 
 
+def test_contamination_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", "own", [7], 5)], "doc_id long, text string, words string, prints array<int>, n_hit int")
+    got = mark_contamination(docs, spark.createDataFrame([(4, "b c")], "item_id long, text string"))
+    assert [r.asDict() for r in got.collect()] == [
+        {"doc_id": 1, "text": "a b c", "words": "own", "prints": [7], "n_words": 3, "n_hit": 2, "items": ["4"]}]
+
+
 def test_near_duplicates(docs, rows):
     numbered = [(2000 if d is None else d, t) for d, t in rows[:-1]]
     own = docs.dropDuplicates(["doc_id"]).withColumn("doc_id", F.coalesce("doc_id", F.lit(2000)))
