@@ -25,9 +25,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that three or more share; those left without text go."""
-    shorter = drop_shared_lines(docs)
-    return shorter.filter((F.col("n_dropped") == 0) | (F.trim("text") != "")) \
+    """Documents without the lines that three or more share; those without any word go."""
+    return drop_shared_lines(docs).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")) \
         .withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*COLUMNS)
 
 
@@ -44,8 +43,12 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix of sources takes, with the words taken and the place in it."""
-    return mix_sources(docs).filter(F.col("taken") > 0)
+    """The mix of sources in order: ``(first_slot, doc_id, text, source, size, taken)``. ``taken`` counts the
+    words to take of a document, which is up to twice its size."""
+    keyed = docs.withColumn("key", F.concat_ws(":", "doc_id", F.xxhash64("text")))  # ids alone may be repeated
+    taken = mix_sources(keyed, id_col="key").filter(F.col("taken") > 0).select("key", "first_slot", "size", "taken")
+    return keyed.join(taken, "key").select("first_slot", "doc_id", "text", "source", "size", "taken") \
+        .repartitionByRange("first_slot", "doc_id").sortWithinPartitions("first_slot", "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
