@@ -30,9 +30,9 @@ from reelhouse.session import ensure_workers_can_import
 
 BLOCK, PERCENTILE = 256, 95
 #: Bytes of text for a file and for a segment, and segments after which a file ends in any case.
-FILE_BYTES, SEGMENT_BYTES, FILE_SEGMENTS = 48 << 20, 1 << 20, 96
+FILE_BYTES, SEGMENT_BYTES, FILE_SEGMENTS = 32 << 20, 1 << 20, 64
 #: Words whose ids a task remembers, in each of two generations.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 _MARK = 0x31464F50
 _HEAD = 6
@@ -135,7 +135,7 @@ def encoder(vocabulary: str):
     probes = [*latin, latin, "Words", "\u00e9t\u00e9"]
     plain = re.compile(f"([{latin}]+)([.,;:!?]*)").fullmatch if [*map(quickly, probes)] == slowly(probes) \
         and slowly(["a.", "a,;"]) == [a + b for a, b in zip(slowly(["a", "a"]), slowly([".", ",;"]), strict=True)] else lambda word: None
-    marks: dict[str, list[int]] = {"": []}
+    marks: dict[str, bytes] = {"": b""}
     known: dict[bytes, bytes] = {}
     older: dict[bytes, bytes] = {}
 
@@ -151,8 +151,10 @@ def encoder(vocabulary: str):
             elif parts := plain(spelt := word.decode()):
                 letters_only, mark = parts.groups()
                 if mark not in marks:
-                    marks[mark] = slowly([mark])[0]
-                known[word] = array("I", quickly(letters_only) + marks[mark]).tobytes()
+                    marks[mark] = array("I", slowly([mark])[0]).tobytes()
+                alone = letters_only.lower().encode()  # the word may be known without its mark or capital
+                ids = known.get(alone) or older.get(alone) or array("I", quickly(letters_only)).tobytes()
+                known[word] = ids + marks[mark]
             else:
                 others.append((word, spelt))
         if others:
