@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import substring_dedup
 from reelhouse.llm.decontaminate import mark_contamination
-from reelhouse.llm.jaccard_join import near_duplicates, prefix_length
+from reelhouse.llm.jaccard_join import DEPTH, near_duplicates, shorten
 from reelhouse.llm.license_scan import scan_licenses
 from reelhouse.llm.line_dedup import drop_shared_lines
 from reelhouse.llm.substring_dedup import remove_repeated_passages
@@ -79,15 +79,28 @@ def test_near_duplicates(docs, rows):
     same(near_duplicates(own).collect(), brute.near_duplicates(numbered))
 
 
-def test_prefixes_are_shortened_to_the_recall():
-    assert prefix_length(0.8, recall=0.5) > prefix_length(0.8, recall=0.999) > prefix_length(0.5, recall=0.9999)
+def test_prefixes_are_shortened_until_enough_pairs_are_found():
+    few, distant, close = {}, {0.8: 9000, 0.95: 1000}, {0.8: 10, 0.95: 100_000}
+    assert shorten(DEPTH, close, 0.8) == DEPTH > shorten(DEPTH, distant, 0.8) == shorten(DEPTH, few, 0.8)
+    assert shorten(DEPTH, distant, 0.8, recall=0.9) == DEPTH
+
+
+def test_pairs_that_meet_late_are_found(spark):
+    rnd, rows = random.Random(5), []
+    for pair in range(150):  # made-up pairs of texts, most of them close to the threshold
+        words = [f"w{rnd.randint(0, 10**6)}" for _ in range(120)]
+        changed = words[:]
+        for k in rnd.sample(range(10, 110, 10), rnd.choice([1, 2, 2, 3])):
+            changed[k] = "other"
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    same(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect(), brute.near_duplicates(rows))
 
 
 def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     import reelhouse.llm.jaccard_join as join
     monkeypatch.setattr(join, "BLOCK", 8)
     base = " ".join(f"w{k}" for k in range(100))
-    rows = [(k, base + f" own{k}") for k in range(40)] + [(100, base + " own1")]
+    rows = [(k, base[5 * (k % 7):] + f" own{k}") for k in range(40)] + [(100, base + " own1"), (101, base[200:])]
     same(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect(), brute.near_duplicates(rows))
 
 
