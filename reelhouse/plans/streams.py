@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import schemas
 from reelhouse.session import work_dir
+from reelhouse.streaming import episode_lists
 from reelhouse.streaming import landing_streams as S
 
 
@@ -24,3 +25,8 @@ def stream_episode_agg(spark: SparkSession, folder: str) -> DataFrame:
 def stream_response_counts(spark: SparkSession, folder: str) -> DataFrame:
     source = S.table_stream(spark, folder, "api_responses", S.RESPONSES)
     return S.stream_response_counts(spark, source, S.StreamRun(work_dir(spark, "stream-response-counts")))
+
+
+def stream_assemble_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    source = S.table_stream(spark, folder, "api_responses", S.RESPONSES)
+    return episode_lists.stream_assemble_episodes(spark, source, S.StreamRun(work_dir(spark, "stream-episode-lists")))

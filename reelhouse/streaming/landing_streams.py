@@ -89,7 +89,7 @@ def _batch_of(version: str) -> int:
     return int(version[1:13])
 
 
-def _append_delta(run: StreamRun, table: str, shape, compact=None):
+def append_delta(run: StreamRun, table: str, shape, compact=None):
     """foreachBatch handler writing each batch's changed rows as a delta version named by
     the batch id; a replayed batch whose delta is already committed is skipped. Every
     ``COMPACT_EVERY`` batches, ``compact`` folds the base and the deltas into a new base."""
@@ -119,7 +119,7 @@ def read_deltas(spark: SparkSession, root: str, schema: StructType | str | None)
     return reader.parquet(*[f"{root}/{v}" for v in chosen])
 
 
-def _run_update(stream: DataFrame, run: StreamRun, handler, name: str) -> None:
+def run_update(stream: DataFrame, run: StreamRun, handler, name: str) -> None:
     query = (stream.writeStream.queryName(f"{name}-{run.root.rsplit('/', 1)[-1]}").outputMode("update")
              .foreachBatch(handler).option("checkpointLocation", run.checkpoint)
              .trigger(availableNow=True).start())
@@ -143,8 +143,8 @@ def stream_landing_current(spark: SparkSession, source: DataFrame, run: StreamRu
     over those deltas; returned are the paths whose newest landing is live. Rows landed
     after ``as_of`` are left out from the start, so a run keeps to one ``as_of``.
     """
-    _run_update(_newest_per_path(source.filter(F.col("landed_at") <= landing.as_of_literal(as_of))), run,
-                _append_delta(run, "current", _document_rows, compact=landing.latest_per_path), "landing-current")
+    run_update(_newest_per_path(source.filter(F.col("landed_at") <= landing.as_of_literal(as_of))), run,
+               append_delta(run, "current", _document_rows, compact=landing.latest_per_path), "landing-current")
     current = landing.latest_per_path(read_deltas(spark, run.table("current"), schemas_struct()))
     return current.filter(landing.is_live(F.col("landed_at"), as_of))
 
@@ -191,8 +191,8 @@ def stream_episode_agg(spark: SparkSession, source: DataFrame, run: StreamRun) -
     """
     valid = landing.with_problem(source.filter(F.col("entity") == "episodes"), "_problem") \
         .filter(F.col("_problem").isNull()).drop("_problem")
-    _run_update(_newest_per_path(valid), run,
-                _append_delta(run, "metrics", _metric_delta, compact=_latest_metrics), "episode-metrics")
+    run_update(_newest_per_path(valid), run,
+               append_delta(run, "metrics", _metric_delta, compact=_latest_metrics), "episode-metrics")
     latest = _latest_metrics(read_deltas(spark, run.table("metrics"), METRIC_DELTAS))
     return latest.filter(~F.col("retracted")).select(*_METRIC_COLUMNS)
 
