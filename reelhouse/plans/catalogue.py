@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, staging, title_pages
+from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, series_match, staging, title_pages
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
 from reelhouse.session import table_root
@@ -206,6 +206,11 @@ def series_key(spark: SparkSession, folder: str) -> DataFrame:
     return insights.series_keys(staged_descriptions(spark, folder))
 
 
+def match_series_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchise keys that are nearly the same, which mostly are one series spelt in two ways."""
+    return series_match.similar_keys(series_key(spark, folder))
+
+
 def franchise_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return insights.franchise_rollup(title_base_of(spark, folder))
 
