@@ -205,11 +205,16 @@ def _compare_blocks(table: pa.Table, links: _Links) -> pa.Table:
     return links.table()
 
 
-def _meet(sets: DataFrame, own: DataFrame, seen: DataFrame | None, lots: int, size: int, threshold: float, length: int,
+def _places(sets: DataFrame, length: int) -> DataFrame:
+    """``(node, tree, place)``: where each set stands in every tree cut off at this length."""
+    return sets.select("node", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "node", "tree", F.xxhash64("tree", F.substring("labels", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * length))).alias("place"))
+
+
+def _meet(texts: DataFrame, seen: DataFrame | None, lots: int, size: int, threshold: float, length: int,
           before: int) -> tuple[DataFrame, DataFrame]:
     """Links between sets that share a prefix of this length but none of length ``before``, and the places where they meet."""
-    meeting = sets.select("node", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "node", "tree", F.xxhash64("tree", F.substring("labels", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * length))).alias("place"))
+    meeting = _places(texts, length)
     # where the same sets meet in several places, one is enough
     places = meeting.groupBy("place").agg(F.min("tree").alias("tree"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")) \
         .filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("tree", "place")).alias("at"))
@@ -217,7 +222,6 @@ def _meet(sets: DataFrame, own: DataFrame, seen: DataFrame | None, lots: int, si
         places = places.join(seen, ["n", "who"], "left_anti")
     places = places.select("n", "who", "at.place").checkpoint(eager=True)
     live = meeting.join(places, "place").select("node", "tree", "place", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    texts = sets.join(live, "node", "left_semi").join(own, ["doc", "key"]).dropDuplicates(["node"]).select("node", "copies", "labels", "text")
     out = "node long, links long, other long"
     found = live.filter("blocks = 1").join(texts, "node").withColumn("lot", F.pmod(F.xxhash64("place"), F.lit(lots))) \
         .groupBy("lot").applyInArrow(lambda t: _compare_texts(t, size, _Links(threshold, length, before)), out)
@@ -258,9 +262,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("doc", "key", "labels")).alias("one"), F.count(F.lit(1)).alias("copies")) \
         .select("node", "copies", "one.*").checkpoint(eager=True)
     lots = -(-(own.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // LOT_BYTES)
+    # only sets that meet at the shortest prefix ever needed can meet at all; the other texts stay where they are
+    shortest = _places(sets, shorten(DEPTH, {}, threshold))
+    shared = shortest.groupBy("place").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    texts = sets.join(shortest.join(shared, "place", "left_semi"), "node", "left_semi").join(own, ["doc", "key"]) \
+        .dropDuplicates(["node"]).select("node", "copies", "labels", "text").checkpoint(eager=True)
     found, seen, length, before = None, None, DEPTH, 0
     while length != before:
-        more, places = _meet(sets, own, seen, lots, size, threshold, length, before)
+        more, places = _meet(texts, seen, lots, size, threshold, length, before)
         found, seen = (more, places) if before == 0 else (found.unionByName(more), seen.unionByName(places))
         similar = {max(percent / 100, threshold): n for percent, n in
                    found.filter("node is null").groupBy("other").agg(F.sum("links")).collect()}  # 101 rows at most
