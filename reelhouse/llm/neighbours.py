@@ -100,7 +100,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     than ``k`` only if the table has no more.
 
     Every row is indexed. Vectors that are null or zero, or hold nulls, NaN or infinities, take
-    no part, nor do rows without an id; all others must have one length. Scores are computed
+    no part, nor do rows without an id. All others must have one length; a ValueError says so if not. Scores are computed
     in double precision on the vectors as given; ties go to the smaller id. Repeated rows count
     as one.
     """
@@ -114,7 +114,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
         .filter(F.col("id").isNotNull() & F.col("vector").isNotNull()).filter(whole & F.exists("vector", lambda x: x != 0)) \
         .select("id", F.col("vector").cast(f"array<{element}>").alias("vector"), "query")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    shortest, longest = rows.agg(F.min(norm), F.max(norm)).first()
+    shortest, longest, fewest, most = rows.agg(F.min(norm), F.max(norm), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if fewest != most:
+        raise ValueError(f"vectors must have one length, but {vector_col} has {fewest} to {most} components")
     out = f"query_id long, `{id_col}` long, score double"
     if longest is None:
         return spark.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")

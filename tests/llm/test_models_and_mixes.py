@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm.mixing import mix_sources, source_targets
@@ -94,3 +95,9 @@ def test_few_vectors_are_all_found(spark):
     got = nearest_neighbours(table, F.col("vec_id") % 5 == 0, k=20).collect()
     assert {(r.query_id, r.vec_id) for r in got} == {(q, v) for q in (0, 5, 10) for v in range(12) if v != q}
     assert sorted(r["rank"] for r in got if r.query_id == 5) == list(range(1, 12))
+
+
+def test_vectors_of_different_lengths_are_rejected(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0]), (2, [0.0] * 3)], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="1 to 2 components"):
+        nearest_neighbours(table, F.lit(True))
