@@ -77,6 +77,19 @@ def publish(df: DataFrame, root: str, *, version: str | None = None,
     return path
 
 
+def publish_and_read(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,
+                     version: str | None = None) -> DataFrame:
+    """Publish ``df`` and go on with the stored rows, which also cuts the lineage."""
+    path = publish(df, root, version=version, partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``column=value`` folders of a partitioned table."""
+    fs, hpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and "=" in s.getPath().getName())
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """The newest committed version of a table; an empty frame if none and a schema is given."""
