@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.operators import facets, franchise, insights, marts, quality, rankings, recommend, series_match, staging, title_pages
+from reelhouse.operators import (
+    facets, franchise, insights, marts, quality, rankings, recommend, series_match, staging, title_pages, topic_vectors,
+)
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
 from reelhouse.session import table_root
@@ -296,6 +298,12 @@ def embed_titles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def train_title_vectors(spark: SparkSession, folder: str, dims: int = 100) -> DataFrame:
+    """Title vectors learned from the catalogue's own texts, for recommendations without a pretrained
+    encoder; stored as a new version of their table."""
+    return _published(spark, folder, topic_vectors.learn_vectors(feature_text(spark, folder), dims), "learned_vectors")
+
+
 def default_query_ids(spark: SparkSession, folder: str, n: int = 10, extra: tuple[int, ...] = (4817,)) -> list[int]:
     """Sample query titles: ``extra`` plus the ``n`` smallest ids that have a vector."""
     rows = read_table(spark, folder, "title_vectors").select("anime_id").orderBy("anime_id").limit(n).collect()
