@@ -42,12 +42,12 @@ def live_landed_docs(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days
     return landed.filter(is_live(F.col("landed_at"), as_of, days))
 
 
-def latest_per_path(rows: DataFrame) -> DataFrame:
-    """One row per path: the one with the greatest landed_at, wherever it is stored.
+def latest_per_path(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per path: the one with the greatest landed_at, wherever it is stored, with its columns ``more``.
     Rows equal in (path, landed_at) are copies, so the choice is deterministic."""
-    best = F.max_by(F.struct("entity", "anime_id", "doc"), "landed_at")
+    best = F.max_by(F.struct("entity", "anime_id", "doc", *more), "landed_at")
     return rows.groupBy("path").agg(F.max("landed_at").alias("landed_at"), best.alias("_r")) \
-        .select("path", "_r.entity", "_r.anime_id", "landed_at", "_r.doc")
+        .select("path", "_r.entity", "_r.anime_id", "landed_at", "_r.doc", *(f"_r.{c}" for c in more))
 
 
 def current_landed_docs(landed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -5,13 +5,16 @@ written with Spark's normal committer, which leaves ``_SUCCESS`` only after
 every task has committed; readers take the greatest version name that has
 that marker. Publishing is therefore atomic for readers, a stopped run leaves
 at most an ignored partial version, and nothing already published is ever
-deleted or rewritten.
+rewritten. A run may clear away versions that it made itself (:class:`OwnVersions`),
+but none that a reader holds open (:func:`reading`).
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -102,3 +105,52 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def _is_committed(spark: SparkSession, root: str, version: str) -> bool:
+    return path_exists(spark, f"{root}/{version}/_SUCCESS")
+
+
+@contextmanager
+def reading(spark: SparkSession, root: str, version: str) -> Iterator[str]:
+    """Hold a version open: its path, whose files stay until the block ends. A reader that
+    dies inside the block leaves its note behind, and so the version too."""
+    fs, note = _fs(spark, f"{root}/_readers/{version}/{uuid.uuid4().hex}")
+    fs.create(note, False).close()
+    try:
+        if not _is_committed(spark, root, version):
+            raise FileNotFoundError(f"no committed version {version} under {root}")
+        yield f"{root}/{version}"
+    finally:
+        fs.delete(note, False)
+
+
+class OwnVersions:
+    """The versions of one table that a run makes, which it may also clear away."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._made: set[str] = set()
+
+    def new(self, label: str) -> str:
+        """The name of a new version; the caller writes it and marks it committed."""
+        name = f"v{label}-{unique_suffix()}"
+        self._made.add(name)
+        return name
+
+    def clear(self, version: str) -> bool:
+        """Remove a version's files if this run made it and nobody reads it; says whether they are gone.
+
+        The commit marker goes first. A reader leaves its note before it looks for the marker,
+        so it either finds the version gone or is seen here, and then the marker returns.
+        """
+        if version not in self._made:
+            return False
+        fs, path = _fs(self.spark, f"{self.root}/{version}")
+        fs.delete(path.suffix("/_SUCCESS"), False)
+        _, notes = _fs(self.spark, f"{self.root}/_readers/{version}")
+        if fs.exists(notes) and len(fs.listStatus(notes)):
+            mark_committed(self.spark, f"{self.root}/{version}")
+            return False
+        self._made.discard(version)
+        return bool(fs.delete(path, True))
