@@ -8,12 +8,15 @@ for each ``folder``, and return it as read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import (
-    facets, franchise, insights, marts, quality, rankings, recommend, series_match, staging, title_pages, topic_vectors,
+    facets, franchise, insights, marts, profiles, quality, rankings, recommend, series_match, staging, title_pages,
+    topic_vectors,
 )
 from reelhouse.sources.tables import read_table
 from reelhouse.sources import versioned
@@ -107,6 +110,16 @@ def build_mart_characters(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, folder, mart, "mart_characters")
 
 
+def profile_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values, range and median of every column of the three marts. The parts that
+    they are merged from are stored too, for :func:`reelhouse.operators.profiles.update_parts`."""
+    tables = {"mart_anime": build_mart_anime(spark, folder), "mart_episodes": build_mart_episodes(spark, folder),
+              "mart_characters": build_mart_characters(spark, folder)}
+    parts = [profiles.profile_parts(mart, name, "airing_year" if name == "mart_anime" else None) for name, mart in tables.items()]
+    stored = _published(spark, folder, reduce(DataFrame.unionByName, parts), "profile_parts")
+    return _published(spark, folder, profiles.merge_parts(stored, {name: mart.columns for name, mart in tables.items()}), "profiles")
+
+
 # --- listings and rankings -------------------------------------------------------
 
 def catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
