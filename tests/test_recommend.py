@@ -44,6 +44,38 @@ def test_tiles_do_not_change_the_answer(spark, sf001):
     assert small == big
 
 
+def _shuffled_columns(df, capsys):
+    """The input columns of every exchange in the plan."""
+    capsys.readouterr()
+    df.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    return [line for step in steps if "Exchange" in step.split("\n")[0] for line in step.split("\n") if line.startswith("Input")]
+
+
+def test_similar_titles_do_not_copy_vectors_to_every_block(spark, sf001, capsys):
+    shuffled = _shuffled_columns(recommend.similar_titles(C._catalogue_vectors(spark, sf001), block_size=16), capsys)
+    assert not any("vector" in columns for columns in shuffled)
+
+
+def test_similar_titles_with_copies_and_empty_vectors(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    base = rng.integers(-3, 4, (12, 8)).astype(float)
+    base[0] = 0
+    rows = [(i, [float(x) for x in base[i % 12]], [None, "", "TV", "OVA"][i % 7 % 4], f"s{i % 31}") for i in range(150)]
+    want = set()
+    for a, va, ta, sa in rows:
+        scored = []
+        for b, vb, tb, sb in rows:
+            if a != b and sa != sb and (not ta or ta == tb):
+                norm = np.linalg.norm(va) * np.linalg.norm(vb)
+                scored.append((-round(float(np.dot(va, vb) / norm), 12) if norm else 0.0, b))
+        want |= {(a, i + 1, b) for i, (_, b) in enumerate(sorted(scored)[:6])}
+    cat = spark.createDataFrame(rows, "anime_id bigint, vector array<double>, anime_type string, series_key string")
+    for block_size in (7, 2048):
+        assert {(r.anime_id, r.position, r.similar_id) for r in recommend.similar_titles(cat, block_size=block_size).collect()} == want
+
+
 def test_approx_recall_and_exact_cosines(spark, sf001):
     exact = rows_of_duck(duck(sf001), recommend.SIMILAR_TITLES_SQL, ["anime_id", "position", "similar_id", "cosine"])
     want = {(a, s): c for a, _, s, c in exact}
