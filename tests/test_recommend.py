@@ -134,3 +134,7 @@ def test_franchise_components_are_connected_components(spark, sf001):
     want = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {r.anime_id: (r.component_id, r.component_size) for r in C.franchise_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_recommendation_cards_shuffle_no_vectors_for_comparisons(spark, sf001, capsys):
+    assert not any("vector" in columns for columns in _shuffled_columns(C.recommendation_cards(spark, sf001), capsys))
