@@ -138,3 +138,7 @@ def test_franchise_components_are_connected_components(spark, sf001):
 
 def test_recommendation_cards_shuffle_no_vectors_for_comparisons(spark, sf001, capsys):
     assert not any("vector" in columns for columns in _shuffled_columns(C.recommendation_cards(spark, sf001), capsys))
+
+
+def test_detail_report_shuffles_no_vectors_for_comparisons(spark, sf001, capsys):
+    assert not any("vector" in columns for columns in _shuffled_columns(C.title_detail_report(spark, sf001), capsys))
