@@ -142,3 +142,8 @@ def test_recommendation_cards_shuffle_no_vectors_for_comparisons(spark, sf001, c
 
 def test_detail_report_shuffles_no_vectors_for_comparisons(spark, sf001, capsys):
     assert not any("vector" in columns for columns in _shuffled_columns(C.title_detail_report(spark, sf001), capsys))
+
+
+def test_approximate_neighbours_shuffle_no_vectors_for_comparisons(spark, sf001, capsys):
+    found = recommend.similar_titles_approx(C._catalogue_vectors(spark, sf001), clusters=8, probes=4)
+    assert not any("vector" in columns for columns in _shuffled_columns(found, capsys))
