@@ -145,5 +145,13 @@ def test_detail_report_shuffles_no_vectors_for_comparisons(spark, sf001, capsys)
 
 
 def test_approximate_neighbours_shuffle_no_vectors_for_comparisons(spark, sf001, capsys):
-    found = recommend.similar_titles_approx(C._catalogue_vectors(spark, sf001), clusters=8, probes=4)
+    found = recommend.similar_titles_approx(C._catalogue_vectors(spark, sf001), clusters=8, probes=8)
     assert not any("vector" in columns for columns in _shuffled_columns(found, capsys))
+
+
+def test_cosine_scores_are_worked_out_a_few_titles_at_a_time(spark, sf001):
+    cat = C._catalogue_vectors(spark, sf001)
+    ids = C.default_query_ids(spark, sf001)
+    few, many = ({(r.query_id, r.candidate_id): round(r.cosine, 12) for r in recommend.cosine_scores(cat, ids, n).collect()}
+                 for n in (7, 5000))
+    assert few and few == many
