@@ -18,6 +18,9 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
              .text(root, wholetext=True)
              .select(F.col("value").alias("doc"), F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
+    # Spark gives a task few small files; more of them keep tasks, and the files written from them, from being tiny
+    splits = files.rdd.getNumPartitions()
+    files = files.coalesce(max(4 * spark.sparkContext.defaultParallelism, splits // 32))
     parts = F.regexp_extract(F.col("_file"), r"([^/]+)/(anime_(\d+)\.json)$", 0)
     return files.select(
         parts.alias("path"),

@@ -42,3 +42,13 @@ def test_json_documents_in_both_layouts(spark):
     with open(f"{lines}/part.json", "w", encoding="utf-8") as f:
         f.write('{"anime_id": 3}\n{"anime_id": 4}\n')
     assert read_json_documents(spark, lines, schemas.RAW_STATISTICS, layout="lines").count() == 2
+
+
+def test_many_small_landing_files_share_tasks(spark, tmp_path):
+    folder = tmp_path / "descriptions"
+    folder.mkdir()
+    for i in range(1000):
+        (folder / f"anime_{i}.json").write_text("{}")
+    docs = read_landing_files(spark, str(tmp_path))
+    assert docs.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert docs.select("anime_id").distinct().count() == 1000
