@@ -1,5 +1,7 @@
 """Search index, suggestions and facet index against SQL and plain Python."""
 
+from collections import Counter
+
 import pytest
 
 from reelhouse.operators import facet_index, search
@@ -40,6 +42,27 @@ def test_facet_index_answers_any_selection(spark, sf001):
     assert want - found <= {(f, v) for f in FACETS for v in selection.values(f)}  # selected, but no title has it
 
 
+def test_facet_counts_over_many_titles(spark, capsys):
+    sets = "genre array<string>, theme array<string>, studio array<string>, type array<string>"
+    titles = spark.range(20_000).selectExpr("id AS anime_id", "concat('G', id % 2, ', G', id % 3 + 1) AS genres", "concat('T', id % 5) AS themes",
+                                            "concat('S', id % 100) AS studios", "if(id % 7 = 0, null, 'TV') AS anime_type")
+    selections = [(1, ["G0", "G3"], ["T1"], [], ["TV"]), (2, [], [], ["S5", "S7"], []), (3, ["none"], [], [], []), (1, [], [], [], [])]
+    held = [({f"G{i % 2}", f"G{i % 3 + 1}"}, {f"T{i % 5}"}, {f"S{i % 100}"}, {"TV"} if i % 7 else set()) for i in range(20_000)]
+    want = Counter()
+    for row, (_, *chosen) in enumerate(selections):
+        for title in held:
+            passes = [not c or not t.isdisjoint(c) for c, t in zip(chosen, title, strict=True)]
+            for i, facet in enumerate(FACETS):
+                if all(p for j, p in enumerate(passes) if j != i):
+                    want.update((row, facet, v) for v in title[i])
+    counts = facet_index.option_counts(facet_index.facet_index(titles), spark.createDataFrame(selections, f"id int, {sets}"), "id")
+    assert sorted(map(tuple, counts.collect())) == sorted((selections[row][0], f, v, n) for (row, f, v), n in want.items())
+    capsys.readouterr()
+    counts.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert not any("bits" in step for step in steps if "Exchange" in step.split("\n")[0])  # titles that pass are not shuffled
+
+
 def test_terms_and_search(spark):
     names = "anime_id long, title string, title_english string, title_japanese string"
     descriptions = spark.createDataFrame([(1, "Blue's SKY-2", None, "青い空"), (2, "Sky", " ", None), (2, "Sky", " ", None), (3, "", None, None)], names)
