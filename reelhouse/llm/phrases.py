@@ -6,9 +6,9 @@ Chunks overlap by that window. The distinct ones form a dictionary with their fr
 phrases are counted inside the dictionary, weighted. A phrase that begins inside an overlap is
 counted in the later chunk only.
 
-A phrase is frequent only if its words and its neighbouring pairs are. Words are therefore
-counted first, then the pairs of frequent words, both by hash, and at last what consists of
-frequent pairs.
+A phrase is frequent only if its words, its neighbouring pairs and its neighbouring triples are. Words
+are therefore counted first, then the pairs of frequent words, then the triples of frequent pairs, all
+by hash, and at last what consists of frequent triples.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from reelhouse.session import checkpoint_root, ensure_workers_can_import, work_d
 SPACING = 16
 #: Bytes of chunks whose phrases a task counts at a time.
 PORTION_BYTES = 4 << 20
-#: Bits of a filter for each frequent phrase, at most MAX_BITS (32 MB) for words and for pairs. A fuller filter lets
+#: Bits of a filter for each frequent phrase, at most MAX_BITS (32 MB) for words, pairs and triples each. A fuller filter lets
 #: more phrases through to the next count; the result stays the same.
 BITS_PER_PHRASE, MAX_BITS = 32, 1 << 28
 
@@ -130,14 +130,17 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _frequent_filter(chunks: DataFrame, size: int, filters: list[Broadcast], overlap: int, min_count: int) -> np.ndarray:
-    """A table of bits that are set for the frequent phrases of ``size`` words."""
+    """A table of bits that are set for the frequent phrases of ``size`` words.
+
+    They are counted by the lower 32 bits of their keys, which halves what is shuffled. Phrases that share
+    these are counted together, so the table may hold too many, never too few."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
             keys, n, _ = _Phrases(portion, overlap, [f.value for f in filters]).of_length(size)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.uint32).view(np.int32)), pa.array(n)], ["key", "n"])
 
-    frequent = chunks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
-        .filter(F.col("n") >= min_count).select("key").checkpoint(eager=True)
+    frequent = chunks.mapInArrow(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n")) \
+        .filter(F.col("n") >= min_count).select(F.col("key").cast("long").alias("key")).checkpoint(eager=True)
     bits = min(MAX_BITS, max(_PART, 1 << (frequent.count() * BITS_PER_PHRASE).bit_length()))
     place = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
     out = np.zeros(bits // 8, np.uint8)
@@ -167,7 +170,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", group_col: str = "lan
     parsed = spark.read.parquet(folder)
     chunks = parsed.select(F.xxhash64("group").alias("key"), "chunk", "n", "group")
     filters: list[Broadcast] = []
-    for size in (1, 2):
+    for size in range(1, min(3, max_words) + 1):
         filters.append(spark.sparkContext.broadcast(
             _frequent_filter(chunks.select("key", "chunk", "n"), size, filters, overlap, min_count)))
 

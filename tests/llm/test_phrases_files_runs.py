@@ -104,3 +104,12 @@ def test_empty_tables(spark, tmp_path):
     assert collapse_runs(none).filter(F.size("runs") >= 0).count() == 0
     write_token_files(none, f"{tmp_path}/none", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_phrases_with_rare_triples_are_not_shuffled(spark, monkeypatch):
+    counted, plain = [], phrases._frequent_filter
+    monkeypatch.setattr(phrases, "_frequent_filter", lambda chunks, size, *rest: counted.append(size) or plain(chunks, size, *rest))
+    docs = spark.createDataFrame([("a b c. b c d. a b c d", "en")], "text string, lang string")
+    found, _ = phrases.count_phrases(docs, min_count=2)
+    assert {r.phrase: r.a for r in found.collect()} == {"a": 2, "b": 3, "c": 3, "d": 2, "a b": 2, "b c": 3, "c d": 2, "a b c": 2, "b c d": 2}
+    assert counted == [1, 2, 3]
