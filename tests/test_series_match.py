@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from reelhouse.operators import series_match
 from reelhouse.operators.series_match import similar_keys
 from reelhouse.plans.catalogue import match_series_titles, series_key
 
@@ -30,7 +31,7 @@ def all_pairs(keys):
     return sorted(out)
 
 
-def test_changed_keys(spark):
+def changed_keys():
     rnd = random.Random(8)
     keys = [None, "", "", "abcd", "abce", "abcde", "abcdf", "日本のアニメ", "日本のアニネ", "😀bcde", "\uffffbcde", "shingeki no kyojin", "shingeki no kyojin  3"]
     for _ in range(60):
@@ -42,6 +43,11 @@ def test_changed_keys(spark):
                 at = rnd.randrange(len(changed) + 1)
                 changed[at:at + rnd.randint(0, 1)] = rnd.choice(["", "x", "b"])
             keys.append("".join(changed))
+    return keys
+
+
+def test_changed_keys(spark):
+    keys = changed_keys()
     want = all_pairs(keys)
     assert len(want) > 60
     assert sorted(map(tuple, similar_keys(spark.createDataFrame([(k,) for k in keys], "series_key string")).collect())) == want
@@ -51,3 +57,18 @@ def test_changed_keys(spark):
 def test_catalogue(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     assert sorted(map(tuple, match_series_titles(spark, path).collect())) == all_pairs([r.series_key for r in series_key(spark, path).collect()])
+
+
+def test_keys_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(series_match, "_BLOCK", 90)
+    keys = changed_keys()
+    assert sorted(map(tuple, similar_keys(spark.createDataFrame([(k,) for k in keys], "series_key string")).collect())) == all_pairs(keys)
+
+
+def test_few_unlike_keys_are_measured():
+    rnd = random.Random(5)
+    parts = [a + b for a in "bdghkmnrstwyz" for b in "aeiou"]
+    keys = sorted(("".join(rnd.choice(parts) + " " * (rnd.random() < 0.3) for _ in range(size)) for size in [8] * 300 + [50] * 300), key=len)
+    block = series_match.signatures(keys)
+    found = sum(len(i) for i, _ in series_match._near(block, block, 5, True))
+    assert found < 300  # of 179,700 pairs
