@@ -144,6 +144,19 @@ def test_detail_report_shuffles_no_vectors_for_comparisons(spark, sf001, capsys)
     assert not any("vector" in columns for columns in _shuffled_columns(C.title_detail_report(spark, sf001), capsys))
 
 
+def test_vectors_are_shuffled_once_before_they_are_packed(spark, sf001, capsys, monkeypatch):
+    packed, pack = [], recommend.title_blocks
+    monkeypatch.setattr(recommend, "title_blocks", lambda titles, size: packed.append(titles) or pack(titles, size))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the descriptions were many
+    try:
+        for query in (C.recommendation_cards,):
+            query(spark, sf001)
+            assert sum("vector" in columns for columns in _shuffled_columns(packed.pop(), capsys)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_approximate_neighbours_shuffle_no_vectors_for_comparisons(spark, sf001, capsys):
     found = recommend.similar_titles_approx(C._catalogue_vectors(spark, sf001), clusters=8, probes=8)
     assert not any("vector" in columns for columns in _shuffled_columns(found, capsys))
