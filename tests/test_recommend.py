@@ -150,7 +150,7 @@ def test_vectors_are_shuffled_once_before_they_are_packed(spark, sf001, capsys,
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the descriptions were many
     try:
-        for query in (C.recommendation_cards,):
+        for query in (C.recommendation_cards, C.title_detail_report):
             query(spark, sf001)
             assert sum("vector" in columns for columns in _shuffled_columns(packed.pop(), capsys)) == 1
     finally:
