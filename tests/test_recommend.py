@@ -168,3 +168,21 @@ def test_cosine_scores_are_worked_out_a_few_titles_at_a_time(spark, sf001):
     few, many = ({(r.query_id, r.candidate_id): round(r.cosine, 12) for r in recommend.cosine_scores(cat, ids, n).collect()}
                  for n in (7, 5000))
     assert few and few == many
+
+
+def test_approximate_neighbours_store_vectors_once(spark, monkeypatch):
+    import os
+
+    import numpy as np
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.normal(size=256)], "TV", f"s{i}") for i in range(1500)]
+    cat = spark.createDataFrame(rows, "anime_id bigint, vector array<double>, anime_type string, series_key string")
+    monkeypatch.setattr(recommend, "_FITTED", 200)
+    root = recommend.checkpoint_root(spark).removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+    before = stored()
+    found = recommend.similar_titles_approx(cat, clusters=3, probes=3)
+    assert stored() - before < 1.5 * 1500 * 256 * 8
+    assert found.count() == 6 * 1500
