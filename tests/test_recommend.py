@@ -186,3 +186,42 @@ def test_approximate_neighbours_store_vectors_once(spark, monkeypatch):
     found = recommend.similar_titles_approx(cat, clusters=3, probes=3)
     assert stored() - before < 1.5 * 1500 * 256 * 8
     assert found.count() == 6 * 1500
+
+
+def test_a_large_catalogue_is_stored_without_all_its_vectors_in_shuffle_files(spark, monkeypatch):
+    import glob
+    import os
+    import tempfile
+    import time
+
+    import numpy as np
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(size=256)]) for i in range(2000)]
+    vectors = spark.createDataFrame(rows, "anime_id bigint, vector array<double>")
+    described = spark.createDataFrame([(i, f"Title {i % 900}x", ["TV", "OVA", None][i % 3]) for i in range(1, 2000)],
+                                      "anime_id bigint, title string, anime_type string")
+    folders = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())).split(",")
+    assert any(glob.glob(f"{folder}/**/blockmgr-*", recursive=True) for folder in folders)
+
+    def shuffled():
+        return {f: os.path.getsize(f) for folder in folders
+                for f in glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True) if os.path.exists(f)}
+    old, most, pack = shuffled(), [], recommend.title_blocks
+
+    def left():
+        return sum(size for f, size in shuffled().items() if f not in old)
+
+    def watched(titles, size):
+        until = time.time() + 10  # files go shortly after their query has ended
+        while left() > 100_000 and time.time() < until:
+            time.sleep(0.1)
+        most.append((left(), titles.count()))
+        return pack(titles, size)
+    monkeypatch.setattr(recommend, "title_blocks", watched)
+    monkeypatch.setattr(recommend, "_PART", 500)
+    found = recommend.similar_titles(recommend.catalogue_parts(vectors, described))
+    monkeypatch.undo()
+    assert len(most) == 4 and sum(titles for _, titles in most) == 1999
+    assert all(titles < 700 and size < 2000 * 256 * 8 / 8 for size, titles in most)
+    whole = recommend.similar_titles(recommend.catalogue_vectors(vectors, described))
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in whole.collect()}
